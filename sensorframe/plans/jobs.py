@@ -20,7 +20,7 @@ from sensorframe.operators import ingest as ing
 from sensorframe.operators import signal as sig
 from sensorframe.operators import windows as win
 from sensorframe.schemas import DATASET_COLUMNS, RECORDING_KEY, REJECTS, SAMPLES
-from sensorframe.session import fresh_dir
+from sensorframe.session import fresh_dir, shared_dir
 from sensorframe.sources import listing, snapshots, tables
 
 DEFAULT_CLASSES = listing.DEFAULT_CLASSES
@@ -373,7 +373,10 @@ def canonical_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def take_examples(
     spark: SparkSession, tables_dir: str, split: str = "test", n: int = 3
 ) -> DataFrame:
-    rows = dataset_rows(spark, tables_dir)
+    # The rows are read three times (top rows, their ranks, their arrays), so
+    # they are built once and checkpointed to the shared folder.
+    shared_dir(spark)
+    rows = dataset_rows(spark, tables_dir).checkpoint(eager=True)
     return ds.take_examples(ds.training_splits(rows), rows, split, n)
 
 
