@@ -62,12 +62,16 @@ def multipliers(balance: DataFrame, subjects: Sequence[int]) -> DataFrame:
     class 0, before any window is built or stored.
     """
     listed = [int(s) for s in subjects]
-    chosen = balance.filter(F.col("subject").isin(listed))
-    bad = chosen.filter(~F.col("majority_ok")).select("subject").distinct().limit(5).collect()
+    # One row per listed subject and class: a summary bounded by the parameters,
+    # collected once so the check and the join do not recount the windows.
+    chosen = balance.filter(F.col("subject").isin(listed)).collect()
+    bad = sorted({r.subject for r in chosen if not r.majority_ok})
     if bad:
-        ids = sorted(r.subject for r in bad)
-        raise ValueError(f"class 0 is not the largest class of subject(s) {ids}")
-    return chosen.select("subject", "label", "multiplier")
+        raise ValueError(f"class 0 is not the largest class of subject(s) {bad}")
+    return balance.sparkSession.createDataFrame(
+        [(r.subject, r.label, r.multiplier) for r in chosen],
+        "subject int, label int, multiplier long",
+    )
 
 
 def oversample(windows: DataFrame, factors: DataFrame) -> DataFrame:

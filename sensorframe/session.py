@@ -44,16 +44,25 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: int | None = None
+) -> DataFrame:
     """Hint a broadcast for ``df`` only after checking that it is small.
 
-    The check runs a count, so only pass sides that are cheap to compute (file
-    listings, per-recording summaries). A larger side is returned unhinted and
-    joined by shuffle.
+    ``bound`` is a known upper limit on the rows of ``df`` (for example the
+    size of the listing it was derived from); without one the check runs a
+    count, so only pass sides that are cheap to compute. A larger side is
+    returned unhinted and joined by shuffle, which adaptive execution can
+    still turn into a broadcast at run time or split when a key is skewed.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if bound is None:
+        bound = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if bound <= max_rows else df
+
+
+def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
+    """Rows of a cheap-to-compute ``df``, counted up to ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count()
 
 
 def size_batches_for_windows(spark: SparkSession, rows: int = 256) -> None:
