@@ -66,6 +66,10 @@ def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
 
 
 def size_batches_for_windows(spark: SparkSession, rows: int = 256) -> None:
-    """Keep Arrow and Parquet batches of ~38 kB window rows to a few MB."""
+    """Keep Arrow and Parquet batches of ~38 kB window rows to about 10 MB.
+
+    The defaults (10,000 Arrow records, 4,096 Parquet rows) are sized for
+    narrow rows; with one window per row they would hold hundreds of MB.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(max(rows, 64)))

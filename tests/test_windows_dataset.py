@@ -150,3 +150,23 @@ def test_dataset_profile_of_empty_rows(spark):
     rows = _window_rows(spark, {}).withColumn("copy", F.lit(0))
     got = ds.dataset_profile(rows).collect()[0]
     assert (got.n_rows, got.num_classes, got.window_min, got.window_max) == (0, 0, None, None)
+
+
+def test_neighbours_across_block_edges_match_lag_and_lead(spark):
+    from pyspark.sql import Window
+
+    from sensorframe.operators.ingest import with_neighbours
+
+    rows = spark.createDataFrame(
+        [(r, i, float(i * i % 17)) for r in range(3) for i in range(11)], "rec int, idx long, v double"
+    )
+    got = {
+        (r.rec, r.idx): (r.prev_v, r.next_v)
+        for r in with_neighbours(rows, ["rec"], ["v"], block=4).collect()
+    }
+    w = Window.partitionBy("rec").orderBy("idx")
+    want = {
+        (r.rec, r.idx): (r.p, r.n)
+        for r in rows.select("rec", "idx", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n")).collect()
+    }
+    assert got == want
