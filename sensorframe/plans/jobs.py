@@ -20,7 +20,7 @@ from sensorframe.operators import ingest as ing
 from sensorframe.operators import signal as sig
 from sensorframe.operators import windows as win
 from sensorframe.schemas import DATASET_COLUMNS, RECORDING_KEY, REJECTS, SAMPLES
-from sensorframe.session import fresh_dir, shared_dir
+from sensorframe.session import broadcast_if_small, fresh_dir, shared_dir
 from sensorframe.sources import listing, snapshots, tables
 
 DEFAULT_CLASSES = listing.DEFAULT_CLASSES
@@ -251,6 +251,39 @@ def oversample(
     return build_dataset(samples(spark, tables_dir), W, OVERLAP, train, validation)
 
 
+def dataset_keys(
+    s: DataFrame,
+    window: int = W,
+    overlap: int = OVERLAP,
+    train: Sequence[int] = TRAIN,
+    validation: Sequence[int] = VALIDATION,
+) -> DataFrame:
+    """Keys of the rows :func:`build_dataset` stores, from recording lengths alone.
+
+    Accepted recordings hold every position ``0..n-1``, so recording ``r``
+    yields windows ``0..windows_r - 1`` and each is stored ``multiplier`` times.
+    Queries that need only keys therefore never assemble a window.
+    """
+    counts = win.window_counts(s, window, overlap)
+    factors = ds.multipliers(ds.class_balance(counts.select("subject", "label", "windows")), [*train, *validation])
+    m = F.coalesce(F.col("multiplier"), F.lit(1)).cast("int")
+    return (
+        counts.filter(F.col("windows") > 0)
+        .join(broadcast_if_small(factors), ["subject", "label"], "left")
+        .select(
+            "subject",
+            "label",
+            "record",
+            F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)).alias("window_idx"),
+            m.alias("_m"),
+        )
+        .select(
+            "subject", "label", "record", "window_idx",
+            F.explode(F.sequence(F.lit(0), F.col("_m") - 1)).alias("copy"),
+        )
+    )
+
+
 def dataset_rows(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     """The rows ``preprocess_dataset`` stores, as a lazy plan over the landed tables."""
     return build_dataset(samples(spark, tables_dir), **params)
@@ -346,7 +379,7 @@ def select_subjects(spark: SparkSession, tables_dir: str, subjects: Sequence[int
 
 
 def assign_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ds.assign_splits(dataset_rows(spark, tables_dir)).select(
+    return ds.assign_splits(dataset_keys(samples(spark, tables_dir))).select(
         "subject", "label", "record", "window_idx", "copy", "split"
     )
 
@@ -363,11 +396,11 @@ def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ds.split_class_counts(ds.training_splits(dataset_rows(spark, tables_dir)))
+    return ds.split_class_counts(ds.training_splits(dataset_keys(samples(spark, tables_dir))))
 
 
 def canonical_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ds.canonical_order(dataset_rows(spark, tables_dir))
+    return ds.canonical_order(dataset_keys(samples(spark, tables_dir)))
 
 
 def take_examples(

@@ -79,3 +79,13 @@ def test_dataset_matches_bruteforce(spark, folder):
     assert set(have) == set(want)
     bad = [k for k in want if not all(_close(x, y) for x, y in zip(have[k], want[k]))]
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_keys_from_counts_equal_stored_keys(spark, folder):
+    tables_dir = data_dir(folder)
+    s = jobs.samples(spark, tables_dir)
+    cols = ["subject", "label", "record", "window_idx", "copy"]
+    keys = sorted(tuple(r) for r in jobs.dataset_keys(s).select(*cols).collect())
+    rows = sorted(tuple(r) for r in jobs.build_dataset(s).select(*cols).collect())
+    assert keys == rows
