@@ -297,9 +297,12 @@ def balance_summary(
     train: Sequence[int] = TRAIN,
     validation: Sequence[int] = VALIDATION,
 ) -> DataFrame:
-    s = samples(spark, tables_dir)
-    activities = s.select("subject", "label", "activity").distinct()
-    return ds.balance_summary(_balance_from(s, window, overlap), activities, [*train, *validation])
+    # Names and counts come from the same per-recording counts, so the samples
+    # are aggregated once and both sides reuse that exchange.
+    counts = win.window_counts(samples(spark, tables_dir), window, overlap)
+    activities = counts.select("subject", "label", "activity").distinct()
+    balance = ds.class_balance(counts.select("subject", "label", "windows"))
+    return ds.balance_summary(balance, activities, [*train, *validation])
 
 
 def subject_index(
