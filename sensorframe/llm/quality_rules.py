@@ -133,7 +133,10 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def clean(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their failing lines removed and all other columns as they were."""
-    judged = judge(docs, text).where("kept")
+    # A filter on ``kept`` alone would be pushed below the steps that compute it, which copies each
+    # step into the next. The row number is always positive, and keeps the filter in its place.
+    in_place = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    judged = judge(docs, text).withColumn("passes", in_place).where("passes")
     return judged.select(
         *[F.col("clean_text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
     )
