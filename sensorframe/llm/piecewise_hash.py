@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: Bytes that decide on a boundary.
 ROLLING = 7
@@ -77,7 +78,7 @@ def _signature(text: str | None) -> str:
     return f"{block}:{fine}:{coarse}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """``block size:signature:signature at twice the block size``; null counts as empty text."""
     return texts.map(_signature)

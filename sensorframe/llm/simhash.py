@@ -16,6 +16,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from sensorframe.llm import tables
 from sensorframe.llm.components import connected_components
@@ -54,7 +55,7 @@ def _fingerprint(text: str | None) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """SimHash of each text; zero for a text without words."""
     return texts.map(_fingerprint).astype("int64")
