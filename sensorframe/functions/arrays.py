@@ -52,7 +52,7 @@ def repair_zeros(p: Column) -> Column:
     n = F.size(p)
     zeros = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(p, i) == 0.0)
     start = F.struct(
-        F.lit(-2).alias("i"),
+        F.lit(-1).alias("i"),
         F.lit(0.0).alias("v"),
         F.array().cast("array<double>").alias("out"),
     )
@@ -66,19 +66,19 @@ def repair_zeros(p: Column) -> Column:
         value = F.when(n == 1, F.get(p, i)).when(i == n - 1, left).otherwise(
             (left + F.get(p, i + 1)) / 2.0
         )
+        # Everything since the last zero is taken over as it is.
+        between = F.slice(p, acc["i"] + 2, i - acc["i"] - 1)
         return F.struct(
-            i.alias("i"), value.alias("v"), F.concat(acc["out"], F.array(value)).alias("out")
+            i.alias("i"),
+            value.alias("v"),
+            F.concat(acc["out"], between, F.array(value)).alias("out"),
         )
 
-    def apply(acc: Column) -> Column:
-        out = acc["out"]
-        return F.transform(
-            p,
-            lambda v, i: F.when(v == 0.0, F.get(out, F.array_position(zeros, i) - 1)).otherwise(v),
-        )
+    def finish(acc: Column) -> Column:
+        return F.concat(acc["out"], F.slice(p, acc["i"] + 2, n))
 
     return F.when(
-        F.array_contains(p, F.lit(0.0)), F.aggregate(zeros, start, step, apply)
+        F.array_contains(p, F.lit(0.0)), F.aggregate(zeros, start, step, finish)
     ).otherwise(p)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.arrays import has_nan
 from sensorframe.schemas import CHANNELS, DATASET_COLUMNS, ROW_KEY
-from sensorframe.session import broadcast_if_small, shared_dir
+from sensorframe.session import shared_dir
 
 DEFAULT_TRAIN = (0, 1, 2, 3)
 DEFAULT_VALIDATION = (4,)
@@ -80,7 +80,7 @@ def oversample(windows: DataFrame, factors: DataFrame) -> DataFrame:
     ``factors`` is the small ``subject, label, multiplier`` table of
     :func:`multipliers`; windows of other subjects appear once with copy 0.
     """
-    joined = windows.join(broadcast_if_small(factors), ["subject", "label"], "left")
+    joined = windows.join(factors, ["subject", "label"], "left")
     m = F.coalesce(F.col("multiplier"), F.lit(1)).cast("int")
     return joined.select(
         *[c for c in windows.columns],
@@ -355,7 +355,7 @@ def attach_subjects(rows: DataFrame, counts: DataFrame, bucket: int = 1 << 16) -
         "_b", F.when(F.col("row_pos") >= 0, (F.col("row_pos") / bucket).cast("long"))
     )
     joined = tagged.join(
-        broadcast_if_small(buckets),
+        buckets,
         (tagged["_b"] == buckets["_b"])
         & (tagged["row_pos"] >= buckets["start"])
         & (tagged["row_pos"] < buckets["end"]),

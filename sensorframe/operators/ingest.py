@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.schemas import ACC_CHANNELS, RECORDING_KEY
-from sensorframe.session import broadcast_if_small, row_bound
 from sensorframe.sources.listing import (
     DEFAULT_CLASSES,
     encode_labels_column,
@@ -66,10 +65,8 @@ def encode_labels(rec_files: DataFrame, classes: Sequence[str] = DEFAULT_CLASSES
     )
 
 
-def _keyed_files(rec_files: DataFrame, bound: int | None = None) -> DataFrame:
-    return broadcast_if_small(
-        rec_files.select("file_id", *RECORDING_KEY, "sensor", "n_cols"), bound=bound
-    )
+def _keyed_files(rec_files: DataFrame) -> DataFrame:
+    return rec_files.select("file_id", *RECORDING_KEY, "sensor", "n_cols")
 
 
 def read_recordings(rec_files: DataFrame, acc: DataFrame, ppg: DataFrame) -> DataFrame:
@@ -125,7 +122,7 @@ def select_channels(readings: DataFrame) -> DataFrame:
 
 
 def fused_rows(
-    rec_files: DataFrame, acc: DataFrame, ppg: DataFrame, bound: int | None = None
+    rec_files: DataFrame, acc: DataFrame, ppg: DataFrame
 ) -> DataFrame:
     """Deduplicate and align both sensors by ``(recording, idx)`` in one shuffle.
 
@@ -133,7 +130,7 @@ def fused_rows(
     has_ppg`` for every position landed in either sensor. Repeated landed rows
     are identical copies, so ``max`` picks their common value and keeps NaN.
     """
-    files = _keyed_files(rec_files, bound)
+    files = _keyed_files(rec_files)
     null = F.lit(None).cast("double")
     acc_rows = acc.join(files.filter(F.col("sensor") == "acc"), "file_id").select(
         *RECORDING_KEY,
@@ -164,13 +161,8 @@ def fused_rows(
 
 def fuse_sensors(rec_files: DataFrame, acc: DataFrame, ppg: DataFrame) -> DataFrame:
     """Four-channel rows of paired recordings; ``matched`` is false where one sensor lacks the idx."""
-    # Recordings are fewer than their files, so the listing's size bounds both sides.
-    bound = row_bound(rec_files)
-    paired = broadcast_if_small(
-        pair_recordings(rec_files).filter(F.col("status") == "paired").select(*RECORDING_KEY),
-        bound=bound,
-    )
-    return fused_rows(rec_files, acc, ppg, bound).join(paired, RECORDING_KEY).select(
+    paired = pair_recordings(rec_files).filter(F.col("status") == "paired").select(*RECORDING_KEY)
+    return fused_rows(rec_files, acc, ppg).join(paired, RECORDING_KEY).select(
         *RECORDING_KEY,
         "idx",
         *ACC_CHANNELS,
@@ -239,14 +231,9 @@ def ingest(
     ``samples`` has one row per accepted recording and idx; ``rejects`` one
     row per other recording that has a recording file.
     """
-    # Accepted recordings are fewer than recording files, so the listing's size
-    # bounds the accepted side too; no count of the fused rows is needed.
-    bound = row_bound(rec_files)
-    fused = fused_rows(rec_files, acc, ppg, bound)
+    fused = fused_rows(rec_files, acc, ppg)
     status = recording_status(rec_files, fused)
-    accepted = broadcast_if_small(
-        status.filter(F.col("reason").isNull()).select(*RECORDING_KEY), bound=bound
-    )
+    accepted = status.filter(F.col("reason").isNull()).select(*RECORDING_KEY)
     samples = fused.join(accepted, RECORDING_KEY).select(
         "subject",
         "activity",
@@ -365,7 +352,6 @@ def signal_quality_report(
     neighbours by more than ``threshold``; ``repeated_rows`` counts landed rows
     beyond the first per file and row position.
     """
-    bound = row_bound(rec_files)
     near = with_neighbours(samples, RECORDING_KEY, ACC_CHANNELS)
     spikes = sum(
         _spike(F.col(c), F.col(f"prev_{c}"), F.col(f"next_{c}"), threshold).cast("long")
@@ -378,7 +364,7 @@ def signal_quality_report(
         F.count_if(F.col("ppg") == 0.0).alias("ppg_zero"),
         F.sum(spikes).alias("acc_spikes"),
     )
-    files = _keyed_files(rec_files, bound)
+    files = _keyed_files(rec_files)
     landed = (
         acc.select("file_id", "row_no")
         .unionByName(ppg.select("file_id", "row_no"))

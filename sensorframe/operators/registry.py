@@ -266,14 +266,6 @@ def append_run_log(rows: DataFrame, log_dir: str) -> None:
     rows.select(*RUN_LOG_COLUMNS, F.localtimestamp().alias("logged_at")).write.mode("append").parquet(log_dir)
 
 
-def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows appended to a table folder so far (none when it does not exist yet)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def append_events(events: DataFrame, registry_dir: str) -> None:
     """Append registry events, stamped with the change time, in one write."""
     events.select(
@@ -284,16 +276,6 @@ def append_events(events: DataFrame, registry_dir: str) -> None:
     ).select("name", "version", "stage", "run_id", "source", "seq", "changed_at").coalesce(1).write.mode("append").parquet(registry_dir)
 
 
-def parse_subjects(text: str) -> tuple[int, ...]:
-    """Subject ids from a logged tuple text such as ``(0, 1, 2)`` or ``(4,)``."""
-    inner = text.strip().strip("()")
-    return tuple(int(p) for p in inner.split(",") if p.strip())
-
-
-def events_schema() -> str:
-    return "name string, version long, stage string, run_id string, seq long"
-
-
 __all__: Sequence[str] = [
     "gate_runs",
     "run_summary",

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators import ingest as ing
 from sensorframe.plans import jobs
-from sensorframe.session import broadcast_if_small
 from sensorframe.sources import snapshots, tables
 
 
@@ -77,7 +76,7 @@ def affected_subjects(
         .unionByName(tables.ppg_samples(spark, tables_dir).filter(F.col("loaded_at") > F.lit(cutoff)).select("file_id"))
         .distinct()
     )
-    late_rows = late_ids.join(broadcast_if_small(rec.select("file_id", "subject")), "file_id").select("subject")
+    late_rows = late_ids.join(rec.select("file_id", "subject"), "file_id").select("subject")
     return sorted(r.subject for r in late_files.unionByName(late_rows).distinct().collect())
 
 

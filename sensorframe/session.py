@@ -1,18 +1,13 @@
-"""Session-level helpers: shared working folders, checked broadcasts, batch sizing."""
+"""Session-level helpers: shared working folders, tables that may not exist yet, batch sizing."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Rows of a join side that may be broadcast to every executor. The sides we
-#: broadcast are listings and per-recording or per-subject summaries; past this
-#: size the join falls back to a shuffle join that adaptive execution can split
-#: when a key is skewed.
-BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,25 +39,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: int | None = None
-) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking that it is small.
-
-    ``bound`` is a known upper limit on the rows of ``df`` (for example the
-    size of the listing it was derived from); without one the check runs a
-    count, so only pass sides that are cheap to compute. A larger side is
-    returned unhinted and joined by shuffle, which adaptive execution can
-    still turn into a broadcast at run time or split when a key is skewed.
-    """
-    if bound is None:
-        bound = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if bound <= max_rows else df
-
-
-def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
-    """Rows of a cheap-to-compute ``df``, counted up to ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count()
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Rows of a table folder, none if it does not exist yet. Any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def size_batches_for_windows(spark: SparkSession, rows: int = 256) -> None:

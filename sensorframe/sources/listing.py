@@ -47,7 +47,7 @@ def list_files(files: DataFrame, root: str) -> DataFrame:
 def recording_name_pattern(classes: Sequence[str]) -> str:
     """Anchored Java regex for ``<activity><record>_<sensor>.mat``."""
     alternatives = "|".join(re.escape(c) for c in classes)
-    return rf"^({alternatives})([1-9][0-9]*)_(acc|ppg)\.mat$"
+    return rf"^({alternatives})([1-9][0-9]*)_(acc|ppg)\.mat\z"
 
 
 def select_recording_files(
@@ -66,12 +66,12 @@ def select_recording_files(
     name = _last_segment(F.col("path"))
     folder = _parent_segment(F.col("path"))
     pattern = recording_name_pattern(classes)
-    folder_pattern = r"^S([1-9][0-9]*)$"
+    folder_pattern = r"^S([1-9][0-9]*)\z"
     keyed = files.filter(name.rlike(pattern) & folder.rlike(folder_pattern)).select(
         "file_id",
-        (F.regexp_extract(folder, folder_pattern, 1).cast("int") - 1).alias("subject"),
+        (F.regexp_extract(folder, folder_pattern, 1).try_cast("int") - 1).alias("subject"),
         F.regexp_extract(name, pattern, 1).alias("activity"),
-        F.regexp_extract(name, pattern, 2).cast("int").alias("record"),
+        F.regexp_extract(name, pattern, 2).try_cast("int").alias("record"),
         F.regexp_extract(name, pattern, 3).alias("sensor"),
         "path",
         *extra_columns,

@@ -177,27 +177,17 @@ def register_table(
     columns = ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in DATASET.fields if f.name != "subject"
     )
+    if spark.catalog.tableExists(name):
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if about.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} exists and does not point at a stored version")
+        # Partitions of the version it points at would stay in the catalog. Dropping an external
+        # table forgets them and leaves all files in place.
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, subject INT) USING PARQUET "
+        f"CREATE TABLE {name} ({columns}, subject INT) USING PARQUET "
         f"PARTITIONED BY (subject) LOCATION '{location}'"
     )
-    current = (
-        spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-        .filter(F.col("col_name") == "Location")
-        .select("data_type")
-        .collect()
-    )
-    if not current or _bare(current[0][0]) != _bare(location):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*DATASET_COLUMNS)
-
-
-def _bare(location: str) -> str:
-    """A location without a ``file:`` scheme or trailing slash, for comparison."""
-    for scheme in ("file://", "file:"):
-        if location.startswith(scheme):
-            location = location[len(scheme):]
-            break
-    return location.rstrip("/")

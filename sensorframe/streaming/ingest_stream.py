@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from sensorframe.operators import ingest as ing
 from sensorframe.schemas import ACC_SAMPLES, PPG_SAMPLES, RECORDING_KEY, SAMPLES, SENSOR_FILES
-from sensorframe.session import broadcast_if_small
+from sensorframe.session import read_if_exists
 from sensorframe.sources.listing import DEFAULT_CLASSES
 
 BUCKETS = 64
@@ -93,13 +93,6 @@ def _bucket(col: str = "file_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 RAW_STORED = StructType([*RAW.fields, StructField("bucket", IntegerType()), StructField("epoch", LongType())])
 OUT_STORED = StructType([*SAMPLES.fields, StructField("epoch", LongType())])
 
@@ -113,10 +106,10 @@ class IngestStream:
         self.classes = list(classes)
 
     def raw(self) -> DataFrame:
-        return _read(self.spark, f"{self.state}/raw", RAW_STORED)
+        return read_if_exists(self.spark, f"{self.state}/raw", RAW_STORED)
 
     def emitted(self, before_epoch: int | None = None) -> DataFrame:
-        out = _read(self.spark, self.out, OUT_STORED)
+        out = read_if_exists(self.spark, self.out, OUT_STORED)
         if before_epoch is not None:
             out = out.filter(F.col("epoch") < before_epoch)
         return out
@@ -130,10 +123,10 @@ class IngestStream:
         touched_ids = batch.select("file_id").distinct()
         files_all, _, _ = _split(raw)
         rec_all = ing.recording_files(files_all, self.classes)
-        touched_rec = rec_all.join(broadcast_if_small(touched_ids), "file_id").select(*RECORDING_KEY).distinct()
+        touched_rec = rec_all.join(touched_ids, "file_id").select(*RECORDING_KEY).distinct()
         done = self.emitted(before_epoch=epoch).select(*RECORDING_KEY).distinct()
         todo = touched_rec.join(done, RECORDING_KEY, "left_anti")
-        todo_files = broadcast_if_small(rec_all.join(broadcast_if_small(todo), RECORDING_KEY))
+        todo_files = rec_all.join(todo, RECORDING_KEY)
         buckets = [r.b for r in todo_files.select(_bucket().alias("b")).distinct().collect()]
         if not buckets:
             return

@@ -17,7 +17,7 @@ from sensorframe import reference_sql
 from sensorframe.plans import jobs
 from tests.compare import duck
 from tests.conftest import data_dir
-from tests.test_signal import _loop_nan, _loop_spikes, _loop_zeros
+from tests.expected_windows import without_nan, without_spikes, without_zeros
 
 W, OVERLAP = 1200, 600
 
@@ -47,9 +47,9 @@ def _expected(tables_dir):
         for k in range((n - W) // s + 1 if n >= W else 0):
             chunk = vals[k * s : k * s + W]
             ch = [[v[c] for v in chunk] for c in range(1, 5)]
-            ch = [_loop_nan(c) for c in ch]
-            ch[3] = _loop_zeros(ch[3])
-            ch[:3] = [_loop_spikes(c) for c in ch[:3]]
+            ch = [without_nan(c) for c in ch]
+            ch[3] = without_zeros(ch[3])
+            ch[:3] = [without_spikes(c) for c in ch[:3]]
             windows[(*key, k)] = _normalise(ch)
     counts = defaultdict(lambda: defaultdict(int))
     for (subject, label, _, _) in windows:

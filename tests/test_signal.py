@@ -1,4 +1,4 @@
-"""Per-window repairs and normalisation: worked cases and a brute-force loop."""
+"""Per-window repairs and normalisation: worked cases and closed forms."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.functions import arrays as A
+from tests.expected_windows import without_nan, without_spikes, without_zeros
 
 NAN = float("nan")
 
@@ -75,32 +76,6 @@ def test_worked_cases(spark, name):
         _same(have, [float(v) for v in want])
 
 
-# A direct transcription of the left-to-right, in-place rules, one sample at a time.
-def _loop_nan(x):
-    x = list(x)
-    n = len(x)
-    for r in range(n):
-        if math.isnan(x[r]):
-            x[r] = x[r - 1] if r == n - 1 else 0.5 * (x[r - 1] + x[r + 1])
-    return x
-
-
-def _loop_zeros(x):
-    x = list(x)
-    n = len(x)
-    for r in [i for i, v in enumerate(x) if v == 0]:
-        x[r] = x[r - 1] if r == n - 1 else 0.5 * (x[r - 1] + x[r + 1])
-    return x
-
-
-def _loop_spikes(x, t=5000.0):
-    x = list(x)
-    for r in range(1, len(x) - 1):
-        if abs(x[r] - x[r - 1]) > t and abs(x[r] - x[r + 1]) > t:
-            x[r] = 0.5 * (x[r - 1] + x[r + 1])
-    return x
-
-
 def _random_windows(seed, n, width):
     rng = np.random.default_rng(seed)
     out = []
@@ -115,13 +90,19 @@ def _random_windows(seed, n, width):
 
 
 @pytest.mark.parametrize(
-    "fn,loop", [(A.repair_nan, _loop_nan), (A.repair_zeros, _loop_zeros), (A.despike, _loop_spikes)]
+    "fn,expected", [(A.repair_nan, without_nan), (A.repair_zeros, without_zeros), (A.despike, without_spikes)]
 )
-def test_repairs_match_sequential_loop(spark, fn, loop):
+def test_repairs_match_expected_windows(spark, fn, expected):
     windows = _random_windows(7, 60, 40)
     got = _apply(spark, fn, windows)
     for w, have in zip(windows, got):
-        _same(have, loop(w))
+        _same(have, expected(w))
+
+
+def test_long_runs_of_zeros_halve(spark):
+    window = [1024.0] + [0.0] * 1199
+    _same(_apply(spark, A.repair_zeros, [window])[0], without_zeros(window))
+    _same(_apply(spark, A.repair_zeros, [[0.0] * 1200])[0], [0.0] * 1200)
 
 
 def test_clean_input_is_left_alone(spark):

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorframe.operators import dataset as ds
@@ -30,17 +28,14 @@ def test_window_count_examples(spark):
     assert [got[i] for i in range(1, 6)] == [0, 1, 1, 2, 4]
 
 
-@settings(max_examples=25, deadline=None)
-@given(n=st.integers(0, 60), w=st.integers(1, 12), overlap=st.integers(-5, 11))
-def test_window_count_formula(n, w, overlap):
-    if overlap >= w:
-        with pytest.raises(ValueError):
-            win.stride(w, overlap)
-        return
-    s = w - overlap
-    expected = len([k for k in range(n + 1) if k * s + w <= n])
-    formula = (n - w) // s + 1 if n >= w else 0
-    assert formula == expected
+def test_window_counts_equal_the_windows_that_fit(spark):
+    lengths = list(range(1, 30))
+    samples = _samples(spark, lengths)
+    for width, overlap in ((1, 0), (4, 2), (5, -3), (7, 6)):
+        got = {r.record: r.windows for r in win.window_counts(samples, width, overlap).collect()}
+        for record, n in enumerate(lengths, 1):
+            fitting = [s for s in range(0, n, width - overlap) if s + width <= n]
+            assert got[record] == len(fitting), (n, width, overlap)
 
 
 def test_sliding_windows_cut_by_sample_count(spark):
