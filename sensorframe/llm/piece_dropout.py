@@ -26,7 +26,7 @@ MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: Ways in which one word may be cut under one seed. Its occurrences are spread over them by hash.
 VARIANTS = 4
-#: Segmented words a task remembers, which bounds its memory.
+#: Different words a task remembers, which bounds its memory.
 REMEMBERED = 300_000
 #: Stands for a space in the vocabulary.
 SPACE = "▁"
@@ -79,7 +79,14 @@ class Encoder:
         )
         self.makes = dict(pairs)
         self.pairs, self.merged = np.array([*pairs, (1 << 62, NONE)], np.int64).T.copy()
-        self.known: dict[tuple[int, str], tuple[int, ...]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Number of every unit seen. Its variants follow each other in ``first`` and ``size``, which
+        #: say where in ``cuts`` their piece ids stand; a size of -1 means that it isn't cut yet.
+        self.numbers: dict[str, int] = {}
+        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.cuts = np.zeros(0, np.int32)
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that each pair makes, ``NONE`` if it makes none."""
@@ -148,44 +155,74 @@ class Encoder:
                 propose(before[i], i)
         return pieces
 
-    def _learn(self, new: list[tuple[int, str]]) -> None:
-        new.sort(key=lambda x: len(x[1]))
-        seeds = [xxhash.xxh64_intdigest(unit, self.seed * VARIANTS + variant) for variant, unit in new]
+    def _spell(self, pieces: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces of units that have ``sizes`` pieces each, and how many ids each unit has.
+
+        Characters outside the vocabulary are spelled in bytes.
+        """
+        if not (outside := pieces < 0).any():
+            return self.id_of_rank[pieces], sizes
+        spelled = [[self.bytes[b] for b in chr(-p - 2).encode()] for p in pieces[outside].tolist()]
+        width = np.ones(len(pieces), np.int64)
+        width[outside] = [len(x) for x in spelled]
+        ids = np.repeat(self.id_of_rank[np.maximum(pieces, 0)], width)
+        ids[np.repeat(outside, width)] = list(chain.from_iterable(spelled))
+        return ids, np.bincount(np.repeat(np.arange(len(sizes)), sizes), width, len(sizes)).astype(np.int64)
+
+    def _learn(self, new: np.ndarray) -> None:
+        """Cut variants of units; variant ``v`` of unit ``n`` is number ``n * VARIANTS + v``."""
+        units = list(self.numbers)
+        new = new[np.argsort(np.array([len(units[n]) for n in (new // VARIANTS).tolist()]), kind="stable")]
+        known = [self.cuts]
+        end = len(self.cuts)
         for at in range(0, len(new), ROWS):
-            part, keys = new[at : at + ROWS], seeds[at : at + ROWS]
-            sizes = np.array([len(unit) for _, unit in part])
-            letters = self.codes[np.frombuffer("".join(unit for _, unit in part).encode("utf-32-le"), np.uint32)]
-            short = int(np.searchsorted(sizes, SIDE_BY_SIDE, side="right"))
-            rows: list[list[int]] = []
+            part = new[at : at + ROWS]
+            texts = [units[n] for n in (part // VARIANTS).tolist()]
+            seeds = (self.seed * VARIANTS + part % VARIANTS).tolist()
+            keys = [xxhash.xxh64_intdigest(unit, seed) for unit, seed in zip(texts, seeds)]
+            lengths = np.array([len(unit) for unit in texts])
+            letters = self.codes[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+            short = int(np.searchsorted(lengths, SIDE_BY_SIDE, side="right"))
+            pieces, sizes = [], []
             if short:
-                table = np.full((short, max(2, sizes[short - 1])), -1, np.int64)
-                table[np.arange(table.shape[1]) < sizes[:short, None]] = letters[: sizes[:short].sum()]
-                rows = self._cut(table, np.array(keys[:short], np.uint64)).tolist()
-            first = int(sizes[:short].sum())
-            for size, key in zip(sizes[short:].tolist(), keys[short:]):
-                rows.append(self._cut_long(letters[first : first + size].tolist(), key))
-                first += size
-            ids = self.id_of_rank.tolist()
-            for unit, row in zip(part, rows):
-                if min(row) < -1:
-                    found = [[ids[p]] if p >= 0 else [self.bytes[b] for b in chr(-p - 2).encode()] for p in row if p != -1]
-                    self.known[unit] = tuple(chain.from_iterable(found))
-                else:
-                    self.known[unit] = tuple([ids[p] for p in row if p >= 0])
+                table = np.full((short, max(2, lengths[short - 1])), -1, np.int64)
+                table[np.arange(table.shape[1]) < lengths[:short, None]] = letters[: lengths[:short].sum()]
+                table = self._cut(table, np.array(keys[:short], np.uint64))
+                pieces.append(table[table != -1])
+                sizes.extend((table != -1).sum(1).tolist())
+            first = int(lengths[:short].sum())
+            for length, key in zip(lengths[short:].tolist(), keys[short:]):
+                row = np.array(self._cut_long(letters[first : first + length].tolist(), key))
+                pieces.append(row[row != -1])
+                sizes.append(len(pieces[-1]))
+                first += length
+            ids, counts = self._spell(np.concatenate(pieces), np.array(sizes))
+            self.first[part], self.size[part] = end + np.cumsum(counts) - counts, counts
+            known.append(ids.astype(np.int32))
+            end += len(ids)
+        self.cuts = np.concatenate(known)
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Piece ids of texts. A text's key varies how its words are spread over the variants."""
-        units = []
-        for text, key in zip(texts, keys):
-            found = UNIT.findall(" " + text) if text else []
-            spread = (np.arange(len(found), dtype=np.uint64) + np.uint64(key & MASK)) * np.uint64(0x9E3779B97F4A7C15)
-            variants = (spread >> np.uint64(40)) % np.uint64(VARIANTS if self.limit else 1)
-            units.append(list(zip(variants.tolist(), found)))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(list(set(chain.from_iterable(units)).difference(self.known)))
-        cut = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(cut, u)), np.int32) for u in units]
+        if len(self.numbers) > REMEMBERED:
+            self._forget()
+        found = [UNIT.findall(" " + text) if text else [] for text in texts]
+        n_units = np.array([len(f) for f in found], np.int64)
+        units = list(chain.from_iterable(found))
+        for unit in set(units).difference(self.numbers):
+            self.numbers[unit] = len(self.numbers)
+        more = np.full(len(self.numbers) * VARIANTS - len(self.size), -1)
+        self.first, self.size = np.concatenate([self.first, more]), np.concatenate([self.size, more])
+        place = np.arange(len(units)) - np.repeat(np.cumsum(n_units) - n_units, n_units)
+        spread = np.repeat(np.array([key & MASK for key in keys], np.uint64), n_units) + place.astype(np.uint64)
+        variants = (spread * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(VARIANTS if self.limit else 1)
+        asked = np.fromiter(map(self.numbers.__getitem__, units), np.int64, len(units)) * VARIANTS + variants.astype(np.int64)
+        if len(new := np.unique(asked[self.size[asked] < 0])):
+            self._learn(new)
+        size = self.size[asked]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        pieces = self.cuts[np.arange(ends[-1]) + np.repeat(self.first[asked] - ends[:-1], size)]
+        return np.split(pieces, ends[np.cumsum(n_units)[:-1]])
 
 
 def piece_bytes(vocabulary: list[tuple[str, float, int]]) -> list[bytes]:
