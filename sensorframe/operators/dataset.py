@@ -310,6 +310,12 @@ def rank_in_order(rows: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
+def ranked(examples: DataFrame) -> DataFrame:
+    """A few example rows with their ``rank`` (1 first) by ``row_pos``."""
+    rank = F.row_number().over(Window.orderBy("row_pos")).cast("int")
+    return examples.select(rank.alias("rank"), "row_pos", *ROW_KEY, *CHANNELS)
+
+
 def take_examples(rows: DataFrame, all_rows: DataFrame, split: str = "test", n: int = 3) -> DataFrame:
     """The first ``n`` rows of ``split`` in stored order, ranked 1..n, with their ``row_pos``.
 
@@ -320,15 +326,7 @@ def take_examples(rows: DataFrame, all_rows: DataFrame, split: str = "test", n:
     chosen = rows.filter(F.col("split") == split).orderBy(*order_key()).limit(n)
     chosen = chosen.select(*ROW_KEY, *CHANNELS)
     positions = rank_in_order(all_rows, chosen)
-    return (
-        chosen.join(F.broadcast(positions), ROW_KEY)
-        .select(
-            F.row_number().over(Window.orderBy("row_pos")).cast("int").alias("rank"),
-            "row_pos",
-            *ROW_KEY,
-            *CHANNELS,
-        )
-    )
+    return ranked(chosen.join(F.broadcast(positions), ROW_KEY))
 
 
 def attach_subjects(rows: DataFrame, counts: DataFrame, bucket: int = 1 << 16) -> DataFrame:

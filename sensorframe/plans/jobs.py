@@ -20,7 +20,7 @@ from sensorframe.operators import ingest as ing
 from sensorframe.operators import signal as sig
 from sensorframe.operators import windows as win
 from sensorframe.schemas import DATASET_COLUMNS, RECORDING_KEY, REJECTS, SAMPLES
-from sensorframe.session import fresh_dir, shared_dir
+from sensorframe.session import fresh_dir
 from sensorframe.sources import listing, snapshots, tables
 
 DEFAULT_CLASSES = listing.DEFAULT_CLASSES
@@ -115,7 +115,7 @@ def run_ingest(
     out_dir = out_dir or fresh_dir(spark, "ingest")
     s, r = ingest_frames(spark, tables_dir, classes)
     s.write.mode("errorifexists").parquet(f"{out_dir}/samples")
-    r.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    r.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return out_dir
 
 
@@ -409,11 +409,19 @@ def canonical_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def take_examples(
     spark: SparkSession, tables_dir: str, split: str = "test", n: int = 3
 ) -> DataFrame:
-    # The rows are read three times (top rows, their ranks, their arrays), so
-    # they are built once and checkpointed to the shared folder.
-    shared_dir(spark)
-    rows = dataset_rows(spark, tables_dir).checkpoint(eager=True)
-    return ds.take_examples(ds.training_splits(rows), rows, split, n)
+    """The first ``n`` stored rows of ``split``, ranked, with their position in the whole dataset.
+
+    Rows are chosen by their keys; windows are built for the chosen recordings only.
+    """
+    s = samples(spark, tables_dir)
+    keys = dataset_keys(s)
+    first = ds.training_splits(keys).filter(F.col("split") == split).orderBy(*ds.order_key()).limit(n)
+    chosen = ds.rank_in_order(keys, first)
+    # At most n rows, so every executor can hold them.
+    recording = ["subject", "label", "record"]
+    own = s.join(F.broadcast(chosen.select(*recording).distinct()), recording, "left_semi")
+    built = sig.normalize_windows(sig.clean_windows(_windows_from(own, W, OVERLAP)))
+    return ds.ranked(built.join(F.broadcast(chosen), [*recording, "window_idx"]))
 
 
 def check_dataset(spark: SparkSession, tables_dir: str, window: int = W) -> DataFrame:

@@ -80,7 +80,9 @@ def write_snapshot(
     """Store ``rows`` as the next version and return its number.
 
     Rows are written partitioned by ``subject`` (so split reads prune whole
-    folders), then the per-subject counts, then the manifest row. Files hold
+    folders), then the per-subject counts, then the manifest row. Rows are
+    brought together by subject first, and a large subject is spread over
+    several tasks, so the number of files follows the data. Files hold
     at most ``max_records_per_file`` windows (about 80 MB at W = 1200).
     """
     spark = rows.sparkSession
@@ -90,6 +92,7 @@ def write_snapshot(
     path = data_path(root, version)
     (
         rows.select(*DATASET_COLUMNS)
+        .hint("rebalance", F.col("subject"))
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("subject")
@@ -97,7 +100,7 @@ def write_snapshot(
     )
     stored = read_version_path(spark, path)
     counts = stored.groupBy("subject").agg(F.count("*").alias("n_windows"))
-    counts.select(F.col("subject").cast("int"), "n_windows").coalesce(1).write.mode(
+    counts.select(F.col("subject").cast("int"), "n_windows").write.mode(
         "errorifexists"
     ).parquet(subjects_path(root, version))
     n_rows = spark.read.schema(SUBJECT_COUNTS).parquet(subjects_path(root, version)).agg(
