@@ -1,7 +1,8 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Pairs of neighbouring pieces wait in an agenda, best merge first. Each candidate that comes up is
-skipped with probability ``dropout``, decided by a keyed hash, so one text gets different
+skipped with probability ``dropout``, decided by a hash of the seed, the document, the word's place in
+it and the merge step. So every occurrence of a word is cut on its own, one text gets different
 segmentations under different seeds, and the same one whenever a job is rerun.
 """
 
@@ -11,12 +12,11 @@ import os
 import re
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +24,8 @@ from sensorframe.llm import tables
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Ways in which one word may be cut under one seed. Its occurrences are spread over them by hash.
-VARIANTS = 4
-#: Different words a task remembers, which bounds its memory.
-REMEMBERED = 300_000
+#: Pieces of cut words that a task remembers, which bounds its memory.
+REMEMBERED = 1 << 21
 #: Stands for a space in the vocabulary.
 SPACE = "▁"
 #: Rank of a pair that makes no piece.
@@ -35,8 +33,11 @@ NONE = 1 << 31
 #: Merges never cross the start of a word or a line feed, so these units are encoded one by one.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 MASK = (1 << 64) - 1
-#: Longest unit that is cut side by side with others, and how many are.
-SIDE_BY_SIDE, ROWS = 32, 1 << 14
+#: Longest unit that is cut side by side with others, and how many are. A unit of n characters takes at
+#: most 3 (n - 1) merge steps, so the skipped steps of such a unit fit in 64 bits.
+SIDE_BY_SIDE, ROWS = 22, 1 << 14
+#: A merge step that no unit reaches.
+NEVER = 1 << 40
 #: Characters of text encoded at a time.
 BATCH = 1 << 21
 
@@ -52,10 +53,30 @@ def read_vocabulary(path: str) -> list[tuple[str, float, int]]:
     return found
 
 
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ h >> np.uint64(32)
+
+
+class Growing:
+    """An array that grows at its end."""
+
+    def __init__(self, dtype: type):
+        self.data, self.size = np.zeros(1024, dtype), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.data):
+            self.data = np.concatenate([self.data, np.zeros(end, self.data.dtype)])
+        self.data[self.size : end] = values
+        self.size = end
+
+
 class Encoder:
-    """Segments texts and remembers how each variant of a unit is cut.
+    """Segments texts and remembers how a unit is cut when given merge steps are skipped.
 
-    New units are cut side by side: a row per unit holds its pieces, another one the agenda with the
+    Which steps an occurrence skips is never remembered, only what follows from them. New units are cut side by side: a row per unit holds its pieces, another one the agenda with the
     rank of every pair of neighbours. Units longer than ``SIDE_BY_SIDE`` have an agenda of their own.
     """
 
@@ -64,7 +85,9 @@ class Encoder:
         self.rank = {piece: r for r, (_, _, piece) in enumerate(ordinary)}
         self.id_of_rank = np.array([i for _, i, _ in ordinary] + [0], np.int64)
         self.bytes = {byte: i for i, (_, _, byte) in enumerate(vocabulary) if byte >= 0}
-        self.limit, self.seed = int(dropout * (1 << 32)), seed
+        self.seed = seed
+        #: Mean distance of skipped steps, as the scale of its logarithmic distribution.
+        self.scale = 0.0 if dropout >= 1 else np.inf if dropout <= 0 else -1 / np.log1p(-dropout)
         # Pieces are named by their rank here, characters outside the vocabulary by negative numbers.
         self.codes = -np.arange(0x110000, dtype=np.int64) - 2
         for piece, r in self.rank.items():
@@ -82,11 +105,15 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        #: Number of every unit seen. Its variants follow each other in ``first`` and ``size``, which
-        #: say where in ``cuts`` their piece ids stand; a size of -1 means that it isn't cut yet.
+        #: Number of every short unit seen, cut without a skipped step.
         self.numbers: dict[str, int] = {}
-        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.cuts = np.zeros(0, np.int32)
+        #: Unit and skipped steps (as bits) of each number, and how many steps its merging takes.
+        self.units: list[str] = []
+        self.skipped, self.steps = Growing(np.uint64), Growing(np.int64)
+        #: Where its piece ids stand in ``cuts``, and how many there are.
+        self.first, self.size, self.cuts = Growing(np.int64), Growing(np.int64), Growing(np.int32)
+        #: ``ways[branch + k]`` is the number of the same unit with step ``k`` skipped too; 0 if it isn't cut yet.
+        self.branch, self.ways = Growing(np.int64), Growing(np.int32)
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that each pair makes, ``NONE`` if it makes none."""
@@ -94,25 +121,33 @@ class Encoder:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.merged[at], NONE)
 
-    def _skips(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = keys * np.uint64(6364136223846793005) + np.uint64(1442695040888963407)
-        return keys, keys >> np.uint64(32) < self.limit
+    def _next_skip(self, keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """The first skipped merge step from ``steps`` on, for occurrences with these keys.
+
+        The hash gives the distance, distributed as if each step were skipped on its own.
+        """
+        h = _mixed(keys + steps.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        chance = ((h >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
+        return steps + np.minimum(-np.log(chance) * self.scale, NEVER).astype(np.int64)
 
-    def _cut(self, pieces: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Merge the pieces of every row until its agenda is empty. Rows are padded with -1."""
+    def _cut(self, pieces: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the pieces of every row until its agenda is empty, and count the steps.
+
+        Rows are padded with -1. Bit ``k`` of a row's ``skips`` says that its step ``k`` is skipped.
+        """
         done = np.full(pieces.shape, -1, np.int64)
         rows, columns = np.arange(len(pieces)), np.arange(pieces.shape[1])
-        end = np.full((len(pieces), 1), NONE)
+        end, steps = np.full((len(pieces), 1), NONE), np.zeros(len(pieces), np.int64)
         agenda = np.hstack([self._candidates(pieces[:, :-1], pieces[:, 1:]), end])
-        while True:
+        for step in count():
             at = agenda.argmin(1)
             best = agenda[np.arange(len(rows)), at]
             if (over := best == NONE).any():
-                done[rows[over]] = pieces[over]
-                rows, pieces, agenda, keys, at, best = (x[~over] for x in (rows, pieces, agenda, keys, at, best))
+                done[rows[over]], steps[rows[over]] = pieces[over], step
+                rows, pieces, agenda, skips, at, best = (x[~over] for x in (rows, pieces, agenda, skips, at, best))
             if not len(rows):
-                return done
-            keys, skipped = self._skips(keys)
+                return done, steps
+            skipped = skips >> np.uint64(step) & np.uint64(1) == 1
             agenda[skipped, at[skipped]] = NONE
             some, at, best = np.flatnonzero(~skipped), at[~skipped], best[~skipped]
             # The merged piece takes the place of two; all that follows moves up.
@@ -127,7 +162,9 @@ class Encoder:
             pieces[some], agenda[some] = moved, pairs
 
     def _cut_long(self, pieces: list[int], key: int) -> list[int]:
-        """The same for one long unit, with a heap as agenda."""
+        """The same for one occurrence of a long unit, with a heap as agenda."""
+        skips = self._next_skip(np.uint64(key), np.arange(3 * len(pieces))).tolist()
+        step, skip = 0, skips[0]
         after, before = list(range(1, len(pieces) + 1)), list(range(-1, len(pieces) - 1))
         agenda: list[tuple[int, int, int, int]] = []
 
@@ -143,8 +180,9 @@ class Encoder:
             j = after[i]
             if pieces[i] != a or j >= len(pieces) or pieces[j] != b:
                 continue
-            key = (key * 6364136223846793005 + 1442695040888963407) & MASK
-            if key >> 32 < self.limit:
+            step += 1
+            if step > skip:
+                skip = skips[step]
                 continue
             pieces[i], pieces[j] = best, -1
             k = after[i] = after[j]
@@ -169,59 +207,75 @@ class Encoder:
         ids[np.repeat(outside, width)] = list(chain.from_iterable(spelled))
         return ids, np.bincount(np.repeat(np.arange(len(sizes)), sizes), width, len(sizes)).astype(np.int64)
 
-    def _learn(self, new: np.ndarray) -> None:
-        """Cut variants of units; variant ``v`` of unit ``n`` is number ``n * VARIANTS + v``."""
-        units = list(self.numbers)
-        new = new[np.argsort(np.array([len(units[n]) for n in (new // VARIANTS).tolist()]), kind="stable")]
-        known = [self.cuts]
-        end = len(self.cuts)
-        for at in range(0, len(new), ROWS):
-            part = new[at : at + ROWS]
-            texts = [units[n] for n in (part // VARIANTS).tolist()]
-            seeds = (self.seed * VARIANTS + part % VARIANTS).tolist()
-            keys = [xxhash.xxh64_intdigest(unit, seed) for unit, seed in zip(texts, seeds)]
-            lengths = np.array([len(unit) for unit in texts])
-            letters = self.codes[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
-            short = int(np.searchsorted(lengths, SIDE_BY_SIDE, side="right"))
-            pieces, sizes = [], []
-            if short:
-                table = np.full((short, max(2, lengths[short - 1])), -1, np.int64)
-                table[np.arange(table.shape[1]) < lengths[:short, None]] = letters[: lengths[:short].sum()]
-                table = self._cut(table, np.array(keys[:short], np.uint64))
-                pieces.append(table[table != -1])
-                sizes.extend((table != -1).sum(1).tolist())
-            first = int(lengths[:short].sum())
-            for length, key in zip(lengths[short:].tolist(), keys[short:]):
-                row = np.array(self._cut_long(letters[first : first + length].tolist(), key))
-                pieces.append(row[row != -1])
-                sizes.append(len(pieces[-1]))
-                first += length
-            ids, counts = self._spell(np.concatenate(pieces), np.array(sizes))
-            self.first[part], self.size[part] = end + np.cumsum(counts) - counts, counts
-            known.append(ids.astype(np.int32))
-            end += len(ids)
-        self.cuts = np.concatenate(known)
+    def _remember(self, units: list[str], skips: np.ndarray, steps: np.ndarray, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Store cut units and return their numbers."""
+        ids, counts = self._spell(pieces, sizes)
+        numbers = np.arange(len(self.units), len(self.units) + len(units))
+        self.units.extend(units)
+        self.first.extend(self.cuts.size + np.cumsum(counts) - counts)
+        self.branch.extend(self.ways.size + np.cumsum(steps) - steps)
+        self.cuts.extend(ids)
+        self.ways.extend(np.zeros(steps.sum(), np.int32))
+        for column, values in ((self.size, counts), (self.steps, steps), (self.skipped, skips)):
+            column.extend(values)
+        return numbers
+
+    def _letters(self, units: list[str]) -> np.ndarray:
+        return self.codes[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
+
+    def _learn(self, units: list[str], skips: np.ndarray) -> np.ndarray:
+        """Cut short units with the given steps skipped, and return their numbers."""
+        lengths = np.array([len(unit) for unit in units], np.int64)
+        order, numbers = np.argsort(lengths, kind="stable"), np.zeros(len(units), np.int64)
+        for at in range(0, len(order), ROWS):
+            part = order[at : at + ROWS]
+            texts = [units[i] for i in part.tolist()]
+            table = np.full((len(part), max(2, lengths[part[-1]])), -1, np.int64)
+            table[np.arange(table.shape[1]) < lengths[part, None]] = self._letters(texts)
+            table, steps = self._cut(table, skips[part])
+            inside = table != -1
+            numbers[part] = self._remember(texts, skips[part], steps, table[inside], inside.sum(1))
+        return numbers
+
+    def _learn_long(self, units: list[str], keys: list[int]) -> np.ndarray:
+        """Cut single occurrences of long units and return their numbers."""
+        rows = [np.array(self._cut_long(self._letters([unit]).tolist(), key)) for unit, key in zip(units, keys)]
+        rows = [row[row != -1] for row in rows]
+        none = np.zeros(len(rows), np.int64)
+        return self._remember(units, none, none, np.concatenate(rows), np.array([len(row) for row in rows]))
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
-        """Piece ids of texts. A text's key varies how its words are spread over the variants."""
-        if len(self.numbers) > REMEMBERED:
+        """Piece ids of texts. A text's key, with the seed, decides which merges are skipped in it."""
+        if self.cuts.size > REMEMBERED:
             self._forget()
         found = [UNIT.findall(" " + text) if text else [] for text in texts]
         n_units = np.array([len(f) for f in found], np.int64)
         units = list(chain.from_iterable(found))
-        for unit in set(units).difference(self.numbers):
-            self.numbers[unit] = len(self.numbers)
-        more = np.full(len(self.numbers) * VARIANTS - len(self.size), -1)
-        self.first, self.size = np.concatenate([self.first, more]), np.concatenate([self.size, more])
+        new = [unit for unit in set(units).difference(self.numbers) if len(unit) <= SIDE_BY_SIDE]
+        self.numbers.update(zip(new, self._learn(new, np.zeros(len(new), np.uint64)).tolist()))
         place = np.arange(len(units)) - np.repeat(np.cumsum(n_units) - n_units, n_units)
-        spread = np.repeat(np.array([key & MASK for key in keys], np.uint64), n_units) + place.astype(np.uint64)
-        variants = (spread * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(VARIANTS if self.limit else 1)
-        asked = np.fromiter(map(self.numbers.__getitem__, units), np.int64, len(units)) * VARIANTS + variants.astype(np.int64)
-        if len(new := np.unique(asked[self.size[asked] < 0])):
-            self._learn(new)
-        size = self.size[asked]
+        own = _mixed(np.array([key & MASK for key in keys], np.uint64) + _mixed(np.array([self.seed & MASK], np.uint64) + np.uint64(1)))
+        spread = _mixed(np.repeat(own, n_units) + place.astype(np.uint64))
+        asked = np.fromiter((self.numbers.get(unit, -1) for unit in units), np.int64, len(units))
+        if len(long := np.flatnonzero(asked < 0)):
+            asked[long] = self._learn_long([units[i] for i in long.tolist()], spread[long].tolist())
+        # Occurrences move on to the cut with one more skipped step, until none of their skips is left.
+        skip = self._next_skip(spread, np.zeros(len(units), np.int64))
+        left = np.flatnonzero(skip < self.steps.data[asked])
+        while len(left):
+            way = self.branch.data[asked[left]] + skip[left]
+            missing, at = np.unique(way, return_index=True)
+            at = left[at[self.ways.data[missing] == 0]]
+            if len(at):
+                skips = self.skipped.data[asked[at]] | np.uint64(1) << skip[at].astype(np.uint64)
+                cut = self._learn([self.units[n] for n in asked[at].tolist()], skips)
+                self.ways.data[self.branch.data[asked[at]] + skip[at]] = cut
+            asked[left] = self.ways.data[way]
+            skip[left] = self._next_skip(spread[left], skip[left] + 1)
+            left = left[skip[left] < self.steps.data[asked[left]]]
+        size = self.size.data[asked]
         ends = np.concatenate([[0], np.cumsum(size)])
-        pieces = self.cuts[np.arange(ends[-1]) + np.repeat(self.first[asked] - ends[:-1], size)]
+        pieces = self.cuts.data[np.arange(ends[-1]) + np.repeat(self.first.data[asked] - ends[:-1], size)]
         return np.split(pieces, ends[np.cumsum(n_units)[:-1]])
 
 

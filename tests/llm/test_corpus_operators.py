@@ -139,6 +139,19 @@ def test_pieces_equal_the_library_without_dropout_and_always_decode(spark):
     assert all(r.decodes for rows in (first, other) for r in rows.values())
 
 
+def test_every_occurrence_of_a_word_may_be_cut_otherwise(monkeypatch):
+    vocabulary = piece_dropout.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], piece_dropout.MODEL))
+    for word in ("a", "I", "s"):  # a space and a letter, so a single merge
+        pieces = piece_dropout.Encoder(vocabulary, 0.1, 3).encode([" ".join([word] * 500)] * 10, list(range(10)))
+        assert 0.08 < sum(len(p) - 500 for p in pieces) / 5000 < 0.12
+    rng = random.Random(9)
+    texts = [" ".join(_words(rng, 200, "aeinrst") + ["understanding", "the"] * 50) for _ in range(5)]
+    together = piece_dropout.Encoder(vocabulary, 0.3, 1).encode(texts, [5, 6, 7, 8, 9])
+    monkeypatch.setattr(piece_dropout, "SIDE_BY_SIDE", 0)
+    alone = piece_dropout.Encoder(vocabulary, 0.3, 1).encode(texts, [5, 6, 7, 8, 9])
+    assert [p.tolist() for p in together] == [p.tolist() for p in alone]
+
+
 def test_piecewise_hashes_survive_edits(spark):
     rng = random.Random(5)
     a, b = " ".join(_words(rng, 800)), " ".join(_words(rng, 800))
