@@ -25,7 +25,7 @@ PASSAGE = 50
 PREFIX = 16
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15 | 1, -1, 1 << 64))
-SUFFIXES = "doc_id long, at int, start int, prefix long, passages array<int>"
+SUFFIXES = "doc_id long, at int, start int, prefix long, passages array<long>"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -69,7 +69,7 @@ def _suffixes(text: str | None) -> tuple[np.ndarray, ...] | None:
     width = PASSAGE - PREFIX + 1
     chosen = np.lib.stride_tricks.sliding_window_view(prefixes, width).argmin(axis=1) + np.arange(n)
     first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-    passages = _span_hashes(words, np.arange(n), np.arange(n) + PASSAGE).astype(np.uint32).view(np.int32)
+    passages = _span_hashes(words, np.arange(n), np.arange(n) + PASSAGE).view(np.int64)
     return chosen[first], first, prefixes[chosen[first]].view(np.int64), passages
 
 

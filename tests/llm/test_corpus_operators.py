@@ -104,6 +104,23 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sum(" ".join(shared) in (t or "") for t in kept.values()) == 1
 
 
+def test_passages_with_half_equal_hashes_are_told_apart(spark):
+    import numpy as np
+
+    rng = random.Random(10)
+    shared, n = _words(rng, 60), 1 << 18
+    # The last 49 shared words, each time with another word after them.
+    words = np.tile(suffix_dedup.word_hashes(" ".join([*shared[-49:], "x"])), n)
+    words[49::50] = suffix_dedup.word_hashes(" ".join(f"w{k}" for k in range(n)))
+    starts = np.arange(n) * 50
+    half = suffix_dedup._span_hashes(words, starts, starts + 50).astype(np.uint32)
+    order = np.argsort(half, kind="stable")
+    at = np.flatnonzero(half[order][1:] == half[order][:-1])[0]
+    texts = [" ".join([*shared, w, *_words(rng, 60)]) for w in ("other", f"w{order[at]}", f"w{order[at + 1]}")]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in suffix_dedup.repeated_passages(_docs(spark, texts)).collect()}
+    assert found == {1: [(0, 60)], 2: [(0, 60)]}
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(4)
     texts = [*ODD, *(" ".join(_words(rng, rng.randint(1, 300))) for _ in range(200))]
