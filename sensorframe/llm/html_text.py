@@ -39,8 +39,8 @@ MARKUP = re.compile(
     r"|</?[a-z!?][^>]*>",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 #: Labelled blocks: words and link share of the block before, the block itself and the block after;
 #: whether furniture and whether an article encloses it; whether it is main text.
@@ -94,11 +94,63 @@ class Block(NamedTuple):
     article: bool
 
 
+class Element(NamedTuple):
+    tag: str
+    parent: int
+    furniture: bool
+    article: bool
+    hidden: bool
+
+
+def _element(tag: str, attributes: str, parent: int, around: Element) -> Element:
+    """An element inside ``around``. Only its own tag and names make it furniture."""
+    given: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        given.setdefault(name.lower(), "".join(value).lower())
+    names = [re.findall("[a-z]+", name) for key in ("class", "id", "role") for name in given.get(key, "").split()]
+    article = around.article or tag in ARTICLE_TAGS or any(not ARTICLE_NAMES.isdisjoint(n) for n in names)
+    # "sidebar" and "cookie-banner" are furniture, "has-sidebar" isn't.
+    named = tag not in ("html", "body", *ARTICLE_TAGS) and any(n and FURNITURE_NAMES.issuperset(n) for n in names)
+    furniture = named or tag in FURNITURE_TAGS or (tag == "header" and not around.article)
+    hidden = "hidden" in given and given["hidden"] != "until-found" or bool(NO_DISPLAY.search(given.get("style", "")))
+    return Element(tag, parent, furniture, article, around.hidden or hidden)
+
+
+def _in_furniture(elements: list[Element], words: list[int]) -> list[bool]:
+    """Whether each element is or lies in furniture. ``words`` are those directly in each element.
+
+    What holds the page's main element or article isn't furniture, nor is a form around most words.
+    """
+    words = words.copy()
+    for k in range(len(elements) - 1, 0, -1):
+        words[elements[k].parent] += words[k]
+    own = [e.furniture and not (e.tag == "form" and 2 * words[k] > words[0]) for k, e in enumerate(elements)]
+
+    def spread() -> list[bool]:
+        inside = own.copy()
+        for k, e in enumerate(elements):
+            inside[k] |= inside[e.parent]
+        return inside
+
+    inside = spread()
+    for tag in ("main", "article"):
+        if held := [k for k, e in enumerate(elements) if e.tag == tag]:
+            k = max(held, key=lambda k: (not inside[k], words[k]))
+            if not inside[k]:
+                return inside
+            while k:
+                k = elements[k].parent
+                own[k] = False
+            return spread()
+    return inside
+
+
 def blocks(page: str | None) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and white space collapsed."""
     page = page or ""
-    found: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    found: list[tuple[str, int, float, int]] = []
+    elements = [Element("", 0, False, False, False)]
+    own_words, open_elements = [0], [0]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -106,9 +158,10 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            _, furniture, article, hidden = open_tags[-1]
-            if not hidden:
-                found.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), furniture, article))
+            k = open_elements[-1]
+            if not elements[k].hidden:
+                found.append((" ".join(words), len(words), min(1.0, linked / len(words)), k))
+                own_words[k] += len(words)
         parts.clear()
         linked = 0
 
@@ -131,21 +184,20 @@ def blocks(page: str | None) -> list[Block]:
             continue
         finish()
         if m[2]:
-            for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
+            for depth in range(len(open_elements) - 1, 0, -1):
+                if elements[open_elements[depth]].tag == tag:
+                    del open_elements[depth:]
                     break
         elif tag not in VOID and not m[4].endswith("/"):
             in_link = False
-            _, furniture, article, hidden = open_tags[-1]
-            names = {n for g in NAMES.findall(m[4]) for n in re.split(r"[^a-z]+", "".join(g).lower())} if m[4] else set()
-            inside = article or tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES)
-            furniture |= tag in FURNITURE_TAGS or (tag == "header" and not article)
-            furniture |= tag not in ("html", "body", *ARTICLE_TAGS) and bool(names & FURNITURE_NAMES)
-            open_tags.append((tag, furniture, inside, hidden or bool(m[4] and HIDDEN.search(m[4]))))
+            parent = open_elements[-1]
+            open_elements.append(len(elements))
+            elements.append(_element(tag, m[4], parent, elements[parent]))
+            own_words.append(0)
     add(page[at:])
     finish()
-    return found
+    furniture = _in_furniture(elements, own_words)
+    return [Block(text, n, share, furniture[k], elements[k].article) for text, n, share, k in found]
 
 
 def grow(rows: list[tuple], depth: int = 6) -> tuple | float:

@@ -237,6 +237,27 @@ def test_page_text_leaves_furniture_out(spark):
     assert found == {1: "A title\nFirst & best paragraph.\nSecond one with some more words.", 2: "", 3: ""}
 
 
+def test_wrappers_of_an_article_do_not_hide_it():
+    tree = html_text.grow(list(html_text.LABELLED))
+    text = " ".join(["Plain words of a long paragraph that belongs to the article itself."] * 4)
+    article = f"<article><p>{text}</p></article>"
+    for wrapper in (
+        '<div class="overflow-hidden">',
+        '<div style="overflow:hidden">',
+        '<div aria-hidden="false">',
+        '<div class="content has-sidebar">',
+        '<div class="widget">',
+        '<form action="/">',
+    ):
+        end = f"</{wrapper[1:].split()[0]}>"
+        comments = f'<div id="comments"><article><p>{text} No!</p></article></div>'
+        assert html_text.main_text(wrapper + article + end, tree) == text, wrapper
+        assert html_text.main_text(f"{wrapper}<main>{article}{comments}</main>{end}", tree) == text, wrapper
+    assert html_text.main_text(f'<form id="f"><div><p>{text}</p></div></form>', tree) == text
+    for hidden in ("<div hidden>", '<div HIDDEN="">', '<div style="color:red; display: none">', '<div class="cookie-banner">'):
+        assert html_text.main_text(f"{article}{hidden}<p>{text} Again.</p></div>", tree) == text, hidden
+
+
 def test_archive_records_refer_to_their_response(spark, tmp_path):
     body = PAGE.encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Test: 1\r\n\r\n" + body
