@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,39 +20,35 @@ from sensorframe.llm import tables
 
 #: Letters and spaces of labelled text learned per language.
 SAMPLE = 16_000
-#: Languages learned at most: those with the most labelled documents.
-MOST_LANGUAGES = 200
-#: Longest document taken into a sample.
-SAMPLED_DOCUMENT = 4_000
+#: Characters of a document taken into a sample at most; a longer one gives an excerpt.
+EXCERPT = 4_000
 #: Texts are parsed side by side, in rows of this many letters; a phrase also ends with its row.
 ROW = 512
-#: Distinct letters an automaton tells apart; rarer ones count as unknown.
-ALPHABET = 127
-SPACE, UNKNOWN = 0, ALPHABET + 1
+SPACE = 0
 #: Letters parsed at a time, which bounds a task's memory.
 SIDE_BY_SIDE = 1 << 22
 
 
-def _symbol_table(samples: dict[str, str]) -> np.ndarray:
-    """Symbol of every code point: its own for the commonest letters, ``UNKNOWN`` for the others.
+def _symbol_table(samples: dict[str, str]) -> tuple[np.ndarray, int]:
+    """Symbol of every code point, and the number of symbols.
 
-    Everything that isn't a letter is ``SPACE``.
+    Every letter of the samples has its own symbol, and the last one stands for letters that no
+    sample has. Everything that isn't a letter is ``SPACE``.
     """
-    letters = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
+    letters = sorted({c for text in samples.values() for c in set(text.lower()) if unicodedata.category(c)[0] == "L"})
     kinds = np.array([unicodedata.category(chr(c))[0] == "L" for c in range(sys.maxunicode + 1)])
-    symbols = np.where(kinds, UNKNOWN, SPACE).astype(np.uint8)
-    for k, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:ALPHABET]):
-        symbols[ord(c)] = k + 1
-    return symbols
+    symbols = np.where(kinds, len(letters) + 1, SPACE).astype(np.int32)
+    symbols[[ord(c) for c in letters]] = np.arange(len(letters)) + 1
+    return symbols, len(letters) + 2
 
 
 def _symbols(text: str | None, table: np.ndarray) -> np.ndarray:
     """Letters of a text as symbols, with one ``SPACE`` for anything between them."""
     symbols = table[np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)]
-    return symbols[(symbols != SPACE) | (np.concatenate([[UNKNOWN], symbols[:-1]]) != SPACE)[: len(symbols)]]
+    return symbols[(symbols != SPACE) | (np.concatenate([[SPACE + 1], symbols[:-1]]) != SPACE)[: len(symbols)]]
 
 
-def _automaton(symbols: list[int]) -> np.ndarray:
+def _automaton(symbols: list[int]) -> list[dict[int, int]]:
     """Transitions of a text's suffix automaton; 0 is the start and stands for a missing transition."""
     steps: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -78,33 +74,77 @@ def _automaton(symbols: list[int]) -> np.ndarray:
                 q = copy
             link[new] = q
         last = new
-    table = np.zeros((len(steps), UNKNOWN + 1), np.int32)
-    for state, moves in enumerate(steps):
-        for c, to in moves.items():
-            table[state, c] = to
-    return table
+    return steps
 
 
-def _parser(samples: dict[str, str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols, one transition table for all languages, where each begins, and the bits of a phrase.
+class Parser(NamedTuple):
+    """Suffix automata of all languages.
 
-    Where a phrase can't go on, the table holds, as a negative number, where the next phrase stands
-    after this letter.
+    The transition of state ``s`` with symbol ``c`` stands at ``base[s] + c`` if ``owner`` is ``s``
+    there. Otherwise the phrase ends, and ``restart[c]`` and ``price[c]`` give for each language
+    where the next one stands after this letter, and its bits.
     """
-    symbols = _symbol_table(samples)
-    tables_, starts, cost = [], [0], []
-    for text in samples.values():
-        learned = _symbols(text, symbols)[:SAMPLE]
-        table, start = _automaton(learned.tolist()), starts[-1]
-        tables_.append(np.where(table > 0, table + start, -(table[0] + start) - 1))
-        starts.append(start + len(table))
+
+    symbols: np.ndarray
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+    starts: np.ndarray
+    restart: np.ndarray
+    price: np.ndarray
+
+
+def _packed(state: np.ndarray, symbol: np.ndarray, target: np.ndarray, n_symbols: int) -> tuple[np.ndarray, ...]:
+    """``base``, ``owner`` and ``target`` of a parser. ``state`` is sorted and has no gaps up to its end.
+
+    States are tried at random places, those with the most transitions first, until each one fits.
+    """
+    degree = np.bincount(state)
+    room = 2 * len(state) + 1
+    base = np.zeros(len(degree), np.int32)
+    owner, to = np.full(room + n_symbols, -1, np.int32), np.zeros(room + n_symbols, np.int32)
+    draw = np.random.default_rng(0)
+    level = np.frexp(degree)[1][state]
+    for k in range(level.max(), 0, -1):
+        left = np.flatnonzero(level == k)
+        while len(left):
+            base[np.unique(state[left])] = draw.integers(0, room, len(np.unique(state[left])))
+            at = base[state[left]] + symbol[left]
+            free = owner[at] < 0
+            owner[at[free]] = state[left[free]]
+            fits = np.ones(len(degree), bool)
+            fits[state[left[owner[at] != state[left]]]] = False
+            placed = fits[state[left]]
+            to[at[placed]] = target[left[placed]]
+            failed = at[~placed & (owner[at] == state[left])]
+            owner[failed] = -1
+            left = left[~placed]
+    return base, owner, to
+
+
+def _parser(samples: dict[str, str]) -> Parser:
+    symbols, n_symbols = _symbol_table(samples)
+    moves, starts, cost = [], [0], []
+    restart = np.zeros((n_symbols, len(samples)), np.int32)
+    for k, text in enumerate(samples.values()):
+        learned, start = _symbols(text, symbols)[:SAMPLE], starts[-1]
+        steps = _automaton(learned.tolist())
+        # A state without a transition gets one that no text can take, to the start.
+        rows = [(s, c, to) for s, step in enumerate(steps) for c, to in (step or {n_symbols - 1: 0}).items()]
+        moves.append(np.array(rows, np.int64) + (start, 0, start))
+        restart[:, k] = start
+        restart[list(steps[0]), k] = np.array(list(steps[0].values()), np.int64) + start
+        starts.append(start + len(steps))
         cost.append(np.log2(len(learned) + 2))
-    return symbols, np.concatenate(tables_).astype(np.int32), np.array(starts[:-1]), np.array(cost)
+    first = np.array(starts[:-1])
+    # A letter that a language doesn't have costs as much as a phrase of the largest sample.
+    price = np.where(restart == first, max(cost), np.array(cost)).astype(np.float32)
+    return Parser(symbols, *_packed(*np.concatenate(moves).T, n_symbols), first, restart, price)
 
 
-def _phrases(texts: list[np.ndarray], table: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Phrases of each text in each language, parsing all rows of all texts side by side."""
-    found = np.zeros((len(texts), len(starts)), np.int64)
+def _bits(texts: list[np.ndarray], parser: Parser) -> np.ndarray:
+    """Bits of each text in each language, parsing all rows of all texts side by side."""
+    found = np.zeros((len(texts), len(parser.starts)))
     spans = [(i, min(ROW, len(t) - k)) for i, t in enumerate(texts) for k in range(0, len(t), ROW)]
     if not spans:
         return found
@@ -112,16 +152,16 @@ def _phrases(texts: list[np.ndarray], table: np.ndarray, starts: np.ndarray) ->
     letters, first = np.concatenate(texts), np.cumsum(size) - size
     order = np.argsort(-size, kind="stable")
     owner, size, first = owner[order], size[order], first[order]
-    moves, width = table.ravel(), table.shape[1]
-    state = np.repeat(starts[None, :], len(size), 0)
-    count = np.ones(state.shape, np.int64)
+    state = np.repeat(parser.starts[None, :].astype(np.int32), len(size), 0)
+    bits = np.zeros(state.shape, np.float32) + parser.price[SPACE]
     for k in range(size[0]):
         n = np.searchsorted(-size, -k)  # rows with more than k letters come first
-        step = moves[state[:n] * width + letters[first[:n] + k][:, None]]
-        over = step < 0
-        count[:n] += over
-        state[:n] = np.where(over, -step - 1, step)
-    np.add.at(found, owner, count)
+        letter = letters[first[:n] + k]
+        at = parser.base[state[:n]] + letter[:, None]
+        over = parser.owner[at] != state[:n]
+        bits[:n] += over * parser.price[letter]
+        state[:n] = np.where(over, parser.restart[letter], parser.target[at])
+    np.add.at(found, owner, bits)
     return found
 
 
@@ -129,25 +169,21 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int
     """A sample of about ``SAMPLE`` letters for each language of ``labelled``.
 
     Documents are drawn by a hash of their text, so no task sees more of a language than its sample
-    needs. Null languages and texts are left out.
+    needs; every language has at least one. Null languages and texts are left out.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
-        f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {SAMPLED_DOCUMENT}"
-    )
-    sizes = {
-        r.lang: r.chars
-        for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()
-    }
-    if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND length(text) > 0")
+    rows = rows.withColumn("hash", F.xxhash64(F.lit(seed), "text"))
+    place = F.pmod("hash", F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
+    rows = rows.select("lang", F.substring("text", place, F.lit(EXCERPT)).alias("text"), (F.pmod("hash", F.lit(1_000_003)) / 1_000_003).alias("draw"))
+    sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.min("draw").alias("least"))
     # Three times the letters needed are drawn on average, so that a draw is rarely too small.
-    shares = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, 3 * SAMPLE / n))])
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_003)) / 1_000_003
-    drawn = rows.where(draw < F.coalesce(shares[F.col("lang")], F.lit(0.0)))
+    drawn = rows.join(F.broadcast(sizes), "lang").where(F.col("draw") <= F.greatest(3 * SAMPLE / F.col("chars"), "least")).select("lang", "text")
     samples: dict[str, str] = {}
     for r in drawn.distinct().orderBy("lang", F.xxhash64("text"), "text").toLocalIterator():
         if len(samples.get(r.lang, "")) < 2 * SAMPLE:
             samples[r.lang] = samples.get(r.lang, "") + " " + r.text
+    if not samples:
+        raise ValueError("no labelled text to learn languages from")
     return dict(sorted(samples.items()))
 
 
@@ -164,14 +200,14 @@ def identify(text: Column, samples: dict[str, str]) -> Column:
 
     @F.pandas_udf("struct<lang: string, score: double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        symbols, table, starts, cost = shared.value
+        parser = shared.value
         bits, some, part, size = [], [], [], 0
         for i, text in enumerate(texts):
-            part.append(_symbols(text, symbols))
+            part.append(_symbols(text, parser.symbols))
             some.append(bool((part[-1] != SPACE).any()))
             size += len(part[-1])
             if size > SIDE_BY_SIDE or i == len(texts) - 1:
-                bits.append(_phrases(part, table, starts) * cost)
+                bits.append(_bits(part, parser))
                 part, size = [], 0
         ranked = np.concatenate(bits) if bits else np.zeros((0, len(langs)))
         best = np.argmin(ranked, axis=1)
