@@ -1,7 +1,8 @@
 """Derivatives of web archives: metadata and plain-text conversion records for archived responses.
 
 Each response gives a ``metadata`` record (HTTP status and headers, title and links, as JSON) and, if
-it holds text, a ``conversion`` record with that text. Both refer to the response by its record id and
+it holds text, a ``conversion`` record with that text. Headers are a JSON list with an object for each
+one, so repeated headers and their order are kept. Both refer to the response by its record id and
 carry its target, date and digests, so they can be kept in files of their own.
 """
 
@@ -27,11 +28,19 @@ TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def read_fields(head: bytes) -> tuple[str, dict[str, str]]:
-    """First line and named fields of a record or HTTP head; continued lines are joined."""
+Fields = list[tuple[str, str]]
+
+
+def read_fields(head: bytes) -> tuple[str, Fields]:
+    """First line and named fields of a record or HTTP head, in order; continued lines are joined."""
     lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).splitlines()
     pairs = (line.partition(":") for line in lines[1:] if ":" in line)
-    return (lines[0] if lines else ""), {name.strip(): value.strip() for name, _, value in pairs}
+    return (lines[0] if lines else ""), [(name.strip(), value.strip()) for name, _, value in pairs]
+
+
+def _value(fields: Fields, name: str) -> str | None:
+    """The last value of a field, whatever the case of its name."""
+    return next((v for n, v in reversed(fields) if n.lower() == name.lower()), None)
 
 
 def _split(data: bytes) -> tuple[bytes, bytes]:
@@ -40,31 +49,41 @@ def _split(data: bytes) -> tuple[bytes, bytes]:
     return (data[: m.start()], data[m.end() :]) if m else (data, b"")
 
 
-def _payload(headers: dict[str, str], body: bytes) -> bytes:
+def _inflated(body: bytes) -> bytes:
+    """All compressed members of a body. What follows them and isn't compressed is padding."""
+    members = []
+    while body:
+        inflate = zlib.decompressobj(wbits=47)
+        try:
+            members.append(inflate.decompress(body))
+        except zlib.error:
+            break
+        body = inflate.unused_data
+    return b"".join(members) if members else body
+
+
+def _payload(headers: Fields, body: bytes) -> bytes:
     """The body without transfer and content encoding; what can't be decoded is left as it is."""
-    if headers.get("transfer-encoding", "").lower() == "chunked":
+    if (_value(headers, "transfer-encoding") or "").lower() == "chunked":
         joined, at = [], 0
         while m := re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n").match(body, at):
             at = m.end() + int(m[1], 16)
             joined.append(body[m.end() : at])
         body = b"".join(joined) or body
-    if headers.get("content-encoding", "").lower() in ("gzip", "deflate"):
-        try:
-            return zlib.decompressobj(wbits=47).decompress(body)
-        except zlib.error:
-            return body
+    if (_value(headers, "content-encoding") or "").lower() in ("gzip", "deflate"):
+        return _inflated(body)
     return body
 
 
-def _derived(kind: str, source: dict[str, str], content_type: str, block: str) -> dict[str, object]:
-    data, refers_to = block.encode(), source.get("WARC-Record-ID", "")
+def _derived(kind: str, source: Fields, content_type: str, block: str) -> dict[str, object]:
+    data, refers_to = block.encode(), _value(source, "WARC-Record-ID") or ""
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {refers_to}')}>"
     kept = {
-        "WARC-Target-URI": source.get("WARC-Target-URI"),
-        "WARC-Date": source.get("WARC-Date"),
+        "WARC-Target-URI": _value(source, "WARC-Target-URI"),
+        "WARC-Date": _value(source, "WARC-Date"),
         "WARC-Refers-To": refers_to,
-        "WARC-Refers-To-Block-Digest": source.get("WARC-Block-Digest"),
-        "WARC-Refers-To-Payload-Digest": source.get("WARC-Payload-Digest"),
+        "WARC-Refers-To-Block-Digest": _value(source, "WARC-Block-Digest"),
+        "WARC-Refers-To-Payload-Digest": _value(source, "WARC-Payload-Digest"),
         "WARC-Block-Digest": "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode(),
         "Content-Type": content_type,
         "Content-Length": str(len(data)),
@@ -74,7 +93,7 @@ def _derived(kind: str, source: dict[str, str], content_type: str, block: str) -
         "warc_type": kind,
         "record_id": record_id,
         "refers_to": refers_to,
-        "target_uri": source.get("WARC-Target-URI"),
+        "target_uri": _value(source, "WARC-Target-URI"),
         "fields": fields,
         "block": block,
     }
@@ -84,17 +103,17 @@ def derivatives(record: bytes | None) -> list[dict[str, object]]:
     """Records derived from one archived record; none unless it is a response."""
     head, rest = _split(record or b"")
     version, source = read_fields(head)
-    if not version.startswith("WARC/") or source.get("WARC-Type", "").lower() != "response":
+    if not version.startswith("WARC/") or (_value(source, "WARC-Type") or "").lower() != "response":
         return []
-    size = source.get("Content-Length", "")
+    size = _value(source, "Content-Length") or ""
     http, body = _split(rest[: int(size)] if size.isdigit() else rest)
     status, headers = read_fields(http)
-    lower = {k.lower(): v for k, v in headers.items()}
-    content_type = lower.get("content-type", "text/html")
+    content_type = _value(headers, "content-type")
+    content_type = "text/html" if content_type is None else content_type
     charset = re.search(r"charset\s*=\s*\"?([\w-]+)", content_type)
     text = None
     if content_type.lower().startswith(("text/", "application/xhtml")):
-        data = _payload(lower, body)
+        data = _payload(headers, body)
         try:
             text = data.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:
@@ -104,8 +123,8 @@ def derivatives(record: bytes | None) -> list[dict[str, object]]:
     links = [html.unescape("".join(m)) for m in LINK.findall(text)] if is_page else []
     about = {
         "status": status,
-        "headers": headers,
-        "source": source,
+        "headers": [{name: value} for name, value in headers],
+        "source": [{name: value} for name, value in source],
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
         "links": links,
     }
