@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 ROLLING = 7
 #: Texts are cut into this many chunks at most on average, and into half as many at least.
 LETTERS = 64
-#: Repetitive texts may have more boundaries; the last letter then covers all that is left.
+#: Letters of a signature at most. A repetitive text with more chunks is cut at a larger block size.
 MOST_LETTERS = 2 * LETTERS
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 #: Blocks after which a chunk ends without a boundary.
@@ -41,7 +41,10 @@ def _boundaries(octets: np.ndarray, block: int) -> np.ndarray:
         rolled = np.zeros(max(0, len(piece) - ROLLING + 1), np.uint64)
         for k in range(ROLLING):
             rolled = rolled * np.uint64(0x100000001B3) + piece[k : k + len(rolled)]
-        ends.append(np.flatnonzero(_mixed(rolled) % np.uint64(block) == 0) + max(at, ROLLING - 1) + 1)
+        rolled = _mixed(rolled)
+        # Zero, the hash of a run of NUL characters, would be a boundary at every block size.
+        hits = np.flatnonzero(rolled & np.uint64(block - 1) == 0)
+        ends.append(hits[rolled[hits] != 0] + max(at, ROLLING - 1) + 1)
     found = np.concatenate(ends)
     # A text that repeats itself may never hit a boundary; chunks of LONGEST blocks end anyway.
     marks = np.concatenate([[0], found[found < len(octets)], [len(octets)]])
@@ -49,7 +52,7 @@ def _boundaries(octets: np.ndarray, block: int) -> np.ndarray:
     cuts = (np.diff(marks) - 1) // longest
     step = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts) + 1
     forced = np.repeat(marks[:-1], cuts) + step * longest
-    return np.append(np.sort(np.concatenate([marks[1:-1], forced]))[: MOST_LETTERS - 1], len(octets))
+    return np.append(np.sort(np.concatenate([marks[1:-1], forced])), len(octets))
 
 
 def _letters(octets: np.ndarray, ends: np.ndarray) -> str:
@@ -74,8 +77,11 @@ def _signature(text: str | None) -> str:
     block = 1
     while block * LETTERS < len(octets):
         block *= 2
-    fine, coarse = (_letters(octets, _boundaries(octets, b)) for b in (block, 2 * block))
-    return f"{block}:{fine}:{coarse}"
+    ends = _boundaries(octets, block)
+    while len(ends) > MOST_LETTERS:
+        block *= 2
+        ends = _boundaries(octets, block)
+    return f"{block}:{_letters(octets, ends)}:{_letters(octets, _boundaries(octets, 2 * block))}"
 
 
 @F.pandas_udf(StringType())

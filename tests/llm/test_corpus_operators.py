@@ -180,6 +180,22 @@ def test_piecewise_hashes_survive_edits(spark):
     assert close > 0.85 and distant < 0.3 and same == empty == 1
 
 
+def test_piecewise_hashes_cover_all_of_a_repetitive_text(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    rng = random.Random(12)
+    while True:  # a line with a boundary in every repeat
+        opening = ("".join(rng.choices("abcdefgh ", k=127)) + "\n") * 140
+        if len(piecewise_hash._boundaries(np.frombuffer(opening.encode(), np.uint8), 1024)) > 130:
+            break
+    one, two = (piecewise_hash._signature((opening + " ".join(_words(rng, 9000)))[:60_000]) for _ in range(2))
+    near = spark.createDataFrame([(one, two)], "a string, b string").select(piecewise_hash.likeness(F.col("a"), F.col("b")))
+    assert near.first()[0] < 0.5
+    for signature in (one, two, piecewise_hash._signature("\0" * 100_000)):
+        assert max(map(len, signature.split(":")[1:])) <= piecewise_hash.MOST_LETTERS
+
+
 def test_quality_figures_equal_brute_force(spark):
     rng = random.Random(6)
     texts = [*ODD, " ".join(_words(rng, 40) * 2), " ".join(_words(rng, 60)), "a b\na b\n c #$\n" + " ".join(_words(rng, 30))]
