@@ -100,8 +100,14 @@ def mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "tex
     agree. Documents without words have size 0 and are never taken; a source with only such
     documents has target 0. Repeated rows count as separate documents.
     """
+    return _mix(docs.withColumn("row_key", F.lit(0)), seed, doc_id, text, source).drop("row_key")
+
+
+def _mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The same with the ``row_key`` of every row."""
     sizes = tables.stored(
         docs.select(
+            "row_key",
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]")), F.lit(0)).cast("long").alias("size"),
@@ -110,13 +116,13 @@ def mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "tex
     )
     targets = tables.stored(source_targets(sizes), "targets")
     placed = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).select(
-        "doc_id", "place", "size", F.xxhash64(F.lit(seed), "doc_id").alias("h")
+        "row_key", "doc_id", "place", "size", F.xxhash64(F.lit(seed), "doc_id").alias("h")
     )
     placed = placed.withColumn("slice", F.pmod("h", F.lit(SLICES)))
     lengths = placed.where("size > 0").groupBy("place", "size").agg(F.count("*").alias("n")).join(targets.drop("source"), "place")
     plan = lengths.groupBy("place").applyInPandas(_fit_source, "place int, size long, n long, whole int, extra long")
     # Documents of one length are ranked inside hash slices; earlier slices are counted, not sorted.
-    inside = Window.partitionBy("place", "size", "slice").orderBy("h", "doc_id")
+    inside = Window.partitionBy("place", "size", "slice").orderBy("h", "doc_id", "row_key")
     before = Window.partitionBy("place", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (
         placed.groupBy("place", "size", "slice")
@@ -129,16 +135,17 @@ def mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "tex
     return (
         ranked.join(slices, ["place", "size", "slice"])
         .join(targets, "place")
-        .select("doc_id", "size", "source_size", "target", F.coalesce(F.col("size") * times, F.lit(0)).alias("taken"))
+        .select("row_key", "doc_id", "size", "source_size", "target", F.coalesce(F.col("size") * times, F.lit(0)).alias("taken"))
     )
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
-    times = mix(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id"))
+    keyed = tables.keyed(docs)
+    times = _mix(keyed).where("taken > 0").select("row_key", (F.col("taken") / F.col("size")).cast("int").alias("times"))
+    rows = keyed.select(F.struct("*").alias("row"), "row_key")
     return (
-        rows.join(times, "doc_id")
+        rows.join(times, "row_key")
         .select("row", F.explode(F.sequence(F.lit(1), "times")))
         .select(*[F.col(f"row.`{c}`") for c in docs.columns])
     )

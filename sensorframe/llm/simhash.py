@@ -158,9 +158,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest ``doc_id``."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Rows are grouped by their texts alone, also those with a null or repeated ``doc_id``.
+    """
+    rows = tables.keyed(docs)
+    kept = near_duplicates(rows, "row_key").where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,11 +189,13 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from every text but the first that has them.
 
-    Documents of which no word remains are dropped; texts without a repeat stay as they are.
+    Documents of which no word remains are dropped; texts without a repeat stay as they are. Every
+    row counts as a document, also with a null or repeated ``doc_id``.
     """
-    spans = repeated_passages(docs).select("doc_id", "spans")
+    keyed = tables.keyed(docs)
+    spans = repeated_passages(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "spans")
     cut = F.pandas_udf(_cut, "string")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(spans, "doc_id", "left")
+    rows = keyed.select(F.struct("*").alias("row"), "row_key").join(spans, "row_key", "left")
     shortened = rows.where("spans IS NOT NULL").select("row", cut("row.text", "spans").alias("text"))
     same = rows.where("spans IS NULL").select("row", F.col("row.text").alias("text"))
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe.session import fresh_dir
 
@@ -22,3 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number ``row_key`` of its own for every row.
+
+    Numbers ascend with ``doc_id``, nulls last, so they tell rows apart whose id is null or repeated.
+    """
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()), "keyed")

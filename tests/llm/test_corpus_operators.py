@@ -296,6 +296,18 @@ def test_archive_records_refer_to_their_response(spark, tmp_path):
     assert text.count("WARC/1.1\r\n") == 2 and text.endswith("\r\n\r\n")
 
 
+def test_rows_with_null_or_repeated_ids_are_kept(spark):
+    rng = random.Random(13)
+    texts = [" ".join(_words(rng, 80)) for _ in range(6)]
+    rows = [(i, t, None, "a", len(t)) for i, t in zip([None, None, 1, 1, 2, 3], texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[5]], SCHEMA)  # two rows come twice
+    assert sorted(r.text for r in simhash.keep_one(docs).collect()) == sorted(texts)
+    assert sorted(r.text for r in suffix_dedup.without_repeats(docs).collect()) == sorted(texts)
+    mixed = Counter(r.text for r in mixing.mixed(docs).collect())
+    words = sum(n * len(t.split()) for t, n in mixed.items())
+    assert set(mixed) == set(texts) and words == 1.5 * 80 * 8
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, ["x"]).where("doc_id < 0")
     for result in (
