@@ -139,16 +139,12 @@ def _mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "te
     )
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken."""
-    keyed = tables.keyed(docs)
-    times = _mix(keyed).where("taken > 0").select("row_key", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    rows = keyed.select(F.struct("*").alias("row"), "row_key")
-    return (
-        rows.join(times, "row_key")
-        .select("row", F.explode(F.sequence(F.lit(1), "times")))
-        .select(*[F.col(f"row.`{c}`") for c in docs.columns])
-    )
+def mixed(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """The documents of the mix, each as often as it is taken. For ``in_files`` see :func:`tables.keyed`."""
+    rows = tables.keyed(docs, in_files)
+    taken = _mix(rows.select("row_key", "row.doc_id", "row.text", "row.source")).where("taken > 0")
+    times = taken.select("row_key", (F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return rows.join(times, "row_key").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

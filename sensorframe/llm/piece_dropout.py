@@ -299,11 +299,13 @@ def encode_documents(
     seed: int = 0,
     doc_id: str = "doc_id",
     text: str = "text",
+    key: str | None = None,
 ) -> DataFrame:
     """``doc_id``, ``pieces`` (ids), their number ``n_pieces``, and whether they decode to the text.
 
     ``model`` is a SentencePiece BPE model with byte fallback; by default the one in the folder that
-    the environment variable TOKENIZER_DIR names. Null and empty texts have no pieces. Repeated rows
+    the environment variable TOKENIZER_DIR names. Null and empty texts have no pieces. Which merges
+    are skipped follows from ``key``, a column of numbers, by default ``doc_id``; rows with the same key and text
     are encoded alike.
     """
     vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
@@ -312,8 +314,8 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, meaning = Encoder(shared.value, dropout, seed), piece_bytes(shared.value)
 
-        def batch(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
-            pieces = encoder.encode(texts, [i or 0 for i in ids])
+        def batch(ids: list[int | None], keys: list[int], texts: list[str]) -> pa.RecordBatch:
+            pieces = encoder.encode(texts, keys)
             sizes = np.array([len(p) for p in pieces])
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             return pa.record_batch(
@@ -326,20 +328,22 @@ def encode_documents(
             )
 
         for source in batches:
-            ids, texts, size = [], [], 0
-            for i, t in zip(source[0].to_pylist(), source[1]):
+            ids, keys, texts, size = [], [], [], 0
+            for i, t, k in zip(source[0].to_pylist(), source[1], source[2].to_pylist()):
                 ids.append(i)
+                keys.append(k or 0)
                 texts.append(t.as_py() or "")
                 size += len(texts[-1])
                 if size > BATCH:
-                    yield batch(ids, texts)
-                    ids, texts, size = [], [], 0
+                    yield batch(ids, keys, texts)
+                    ids, keys, texts, size = [], [], [], 0
             if ids:
-                yield batch(ids, texts)
+                yield batch(ids, keys, texts)
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        encode, "doc_id long, pieces array<int>, n_pieces long, decodes boolean"
+    rows = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.col(key or doc_id).cast("long").alias("key")
     )
+    return rows.mapInArrow(encode, "doc_id long, pieces array<int>, n_pieces long, decodes boolean")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

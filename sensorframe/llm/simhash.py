@@ -157,14 +157,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
-    """One row of each near-duplicate group: the one with the smallest ``doc_id``.
+def keep_one(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """One row of each near-duplicate group: the one that is stored first.
 
-    Rows are grouped by their texts alone, also those with a null or repeated ``doc_id``.
+    Rows are grouped by their texts alone, also those with a null or repeated ``doc_id``. For ``in_files``
+    see :func:`tables.keyed`.
     """
-    rows = tables.keyed(docs)
-    kept = near_duplicates(rows, "row_key").where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    rows = tables.keyed(docs, in_files)
+    kept = near_duplicates(rows.select("row_key", "row.text"), "row_key").where("doc_id = component_id")
+    return rows.join(kept.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

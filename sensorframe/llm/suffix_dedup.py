@@ -2,9 +2,10 @@
 
 Only suffixes at minimiser positions are retained: in every ``PASSAGE`` words, the position whose
 next ``PREFIX`` words hash lowest. Equal passages select equal positions, whatever surrounds them.
-Sorting the suffixes by that prefix brings candidates together. Each one is compared with the first
-suffix of its run and extended to the left and the right over all passages that contain it; what
-differs from the first suffix is compared among the rest, so no repeat is missed.
+The suffixes are sorted by the hash of that prefix, then by their place in the corpus, so suffixes that
+begin alike are neighbours. Each one is compared with those before it and extended to the left and the
+right over all passages that contain it. The order is dealt out by ranges, so a frequent prefix is spread over
+many tasks; what a range can't tell about its first and last prefix is settled between ranges.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.llm import tables
@@ -93,7 +94,7 @@ def _batch(kept: list[tuple]) -> pa.RecordBatch:
     offsets = np.concatenate([f + s for f, s in zip(first, np.cumsum(sizes) - sizes)] + [[sizes.sum()]])
     return pa.record_batch(
         {
-            "doc_id": pa.array(np.repeat(np.array(ids, np.int64), [len(a) for a in at])),
+            "doc_id": pa.array(ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(ids)), [len(a) for a in at]))),
             "at": pa.array(np.concatenate(at).astype(np.int32)),
             "start": pa.array(np.concatenate(first).astype(np.int32)),
             "prefix": pa.array(np.concatenate(prefix)),
@@ -102,6 +103,62 @@ def _batch(kept: list[tuple]) -> pa.RecordBatch:
     )
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated passages of a range of sorted suffixes.
+
+    A row with a null ``hash`` gives the ``starts`` of a suffix's passages that the range has before,
+    and the documents (``earlier``) that had them last. Other rows stand for passages of the range's first and last
+    prefix: ``open`` at their first place in the range, else at their last one.
+    """
+    found: list[tuple] = []
+    edge: int | None = None
+    prefix: int | None = None
+    last: dict[int, tuple] = {}
+    first: dict[int, tuple] = {}
+
+    def settle() -> None:
+        """Hand on the passages of a prefix that other ranges may have too."""
+        found.extend((*place, [start], None, h, True) for h, (place, start) in first.items())
+        found.extend((*place, None, None, h, False) for h, place in last.items() if place != first[h][0])
+
+    def batch() -> pa.RecordBatch:
+        columns = list(zip(*found)) or [[]] * 6
+        found.clear()
+        kinds = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int64(), pa.bool_())
+        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "at", "starts", "earlier", "hash", "open"])
+
+    for b in batches:
+        if not b.num_rows:
+            continue
+        prefixes = b["prefix"].to_numpy()
+        same = np.concatenate([[True], prefixes[1:] == prefixes[:-1], [True]])
+        rows = np.flatnonzero(same[1:] | same[:-1])  # the others are alone with their prefix
+        docs, places, starts = (b[c].to_pylist() for c in ("doc_id", "at", "start"))
+        lists = b["passages"]
+        hashes, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        for i, p in zip(rows.tolist(), prefixes[rows].tolist()):
+            if p != prefix:
+                if edge is None:
+                    edge = p
+                elif prefix == edge:
+                    settle()
+                prefix, last, first = p, {}, {}
+            here, repeated, earlier = (docs[i], places[i]), [], set()
+            for start, h in enumerate(hashes[ends[i] : ends[i + 1]].tolist(), starts[i]):
+                if h in last:
+                    repeated.append(start)
+                    earlier.add(last[h][0])
+                else:
+                    first[h] = here, start
+                last[h] = here
+            if repeated:
+                found.append((*here, repeated, list(earlier), None, None))
+        if len(found) > 10_000:
+            yield batch()
+    settle()
+    yield batch()
+
+
 def _spans(starts: pd.Series) -> pd.Series:
     """Word ranges covered by passages that begin at ``starts``."""
     found = []
@@ -118,53 +175,28 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """Documents that repeat ``PASSAGE`` or more words in a row from an earlier place of the corpus.
 
     Columns: ``doc_id``; ``spans``, the repeated word ranges (``first`` up to, not including,
-    ``end``, counted from 0); ``earlier``, the documents where those passages come first. Places are
+    ``end``, counted from 0); ``earlier``, the documents that have those passages at the place before. Places are
     ordered by ``doc_id`` and position, and the first occurrence of a passage is not a repeat. Null
-    and short texts have none. Rows with the same ``doc_id`` count as one document.
+    and short texts have none. Rows with the same ``doc_id`` count as one document, those without one too.
     """
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    suffixes = named.mapInArrow(_retain, SUFFIXES)
-    runs = suffixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
-    runs = tables.stored(suffixes.join(runs, "prefix", "left_semi"), "suffixes")
-    leaders = runs.groupBy("prefix").agg(F.min(F.struct("doc_id", "at", "start", "passages")).alias("lead"))
-    place = F.col("start") - F.col("at") - F.col("lead.start") + F.col("lead.at")
-    own = (F.col("doc_id") == F.col("lead.doc_id")) & (F.col("at") == F.col("lead.at"))
-    lead = F.col("lead.passages")
-    # Passages of a suffix: where they start, and whether the run's first suffix has them too.
-    compared = (
-        runs.join(leaders, "prefix")
-        .where(~own)
-        .select(
-            "prefix",
-            "doc_id",
-            "at",
-            F.col("lead.doc_id").alias("earlier"),
-            F.transform(
-                "passages",
-                lambda p, i: F.struct(
-                    (F.col("start") + i).alias("start"), p.alias("hash"), F.coalesce(F.get(lead, i + place) == p, F.lit(False)).alias("same")
-                ),
-            ).alias("found"),
-        )
-    )
-    compared = tables.stored(compared, "passages")
-    same = compared.select("doc_id", "earlier", F.transform(F.filter("found", lambda x: x.same), lambda x: x.start).alias("starts"))
-    other = compared.select("prefix", "doc_id", "at", F.explode(F.filter("found", lambda x: ~x.same)).alias("p")).select(
-        "prefix", (F.col("p.start") - F.col("at")).alias("offset"), "p.hash", "doc_id", "p.start"
-    )
-    key = ["prefix", "offset", "hash"]
-    firsts = other.groupBy(key).agg(F.min(F.struct("doc_id", "start")).alias("lead"), F.count("*").alias("n")).where("n > 1")
-    rest = (
-        other.join(firsts.drop("n"), key)
-        .where(F.struct("doc_id", "start") != F.col("lead"))
-        .select("doc_id", F.col("lead.doc_id").alias("earlier"), F.array("start").alias("starts"))
+    order = ["prefix", "doc_id", "at"]
+    suffixes = named.mapInArrow(_retain, SUFFIXES).repartitionByRange(*order).sortWithinPartitions(*order)
+    compared = suffixes.mapInArrow(_compare, "doc_id long, at int, starts array<int>, earlier array<long>, hash long, open boolean")
+    compared = tables.stored(compared, "compared")
+    before = Window.partitionBy("hash").orderBy("doc_id", "at")
+    between = (
+        compared.where("hash IS NOT NULL")
+        .select("*", F.lag("at").over(before).isNotNull().alias("repeats"), F.lag("doc_id").over(before).alias("other"))
+        .where("open AND repeats")
     )
     spans = F.pandas_udf(_spans, "array<struct<first: int, end: int>>")
     return (
-        same.where(F.size("starts") > 0)
-        .unionByName(rest)
+        compared.where("hash IS NULL")
+        .select("doc_id", "starts", "earlier")
+        .unionByName(between.select("doc_id", "starts", F.array("other").alias("earlier")))
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"), F.sort_array(F.collect_set("earlier")).alias("earlier"))
+        .agg(F.flatten(F.collect_list("starts")).alias("starts"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("earlier")))).alias("earlier"))
         .select("doc_id", spans("starts").alias("spans"), "earlier")
     )
 
@@ -186,22 +218,22 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([cut(t, s) for t, s in zip(text, spans)])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, in_files: bool = False) -> DataFrame:
     """``docs`` with repeated passages cut from every text but the first that has them.
 
     Documents of which no word remains are dropped; texts without a repeat stay as they are. Every
-    row counts as a document, also with a null or repeated ``doc_id``.
+    row counts as a document, also with a null or repeated ``doc_id``. For ``in_files`` see :func:`tables.keyed`.
     """
-    keyed = tables.keyed(docs)
-    spans = repeated_passages(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "spans")
+    rows = tables.keyed(docs, in_files)
+    spans = repeated_passages(rows.select("row_key", "row.text"), "row_key").select(F.col("doc_id").alias("row_key"), "spans")
     cut = F.pandas_udf(_cut, "string")
-    rows = keyed.select(F.struct("*").alias("row"), "row_key").join(spans, "row_key", "left")
-    shortened = rows.where("spans IS NOT NULL").select("row", cut("row.text", "spans").alias("text"))
-    same = rows.where("spans IS NULL").select("row", F.col("row.text").alias("text"))
+    joined = rows.join(spans, "row_key", "left")
+    shortened = joined.where("spans IS NOT NULL").select("row", cut("row.text", "spans").alias("text"))
+    same = joined.where("spans IS NULL").select("row", F.col("row.text").alias("text"))
     return (
         shortened.where(F.col("text").rlike(tables.WORD))
         .unionByName(same)
-        .select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+        .select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
     )
 
 

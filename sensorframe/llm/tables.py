@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.session import fresh_dir
@@ -25,10 +25,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a number ``row_key`` of its own for every row.
+def keyed(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with a number ``row_key`` of its own.
 
-    Numbers ascend with ``doc_id``, nulls last, so they tell rows apart whose id is null or repeated.
+    The number says where the row is stored, so it stays the same whenever the row is read, and tells
+    apart rows whose ids are null or repeated. ``in_files`` says that ``docs`` is a table just as it is read from
+    Parquet files; any other one is stored first.
     """
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    rows = docs if in_files else stored(docs, "rows")
+    about = rows.metadataColumn("_metadata")
+    placed = rows.select(F.struct("*").alias("row"), about["file_path"].alias("file"), about["row_index"].alias("place"))
+    numbered = F.row_number().over(Window.orderBy("file")).cast("long")
+    files = stored(placed.select("file").distinct().select("file", numbered.alias("number")), "files")
+    # One short row for each file, whose names Spark's driver lists anyway.
+    return placed.join(F.broadcast(files), "file").select("row", (F.shiftleft("number", 40) + F.col("place")).alias("row_key"))
