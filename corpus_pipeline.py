@@ -1,7 +1,8 @@
 """Prepare a document corpus for training: clean, deduplicate, mix and encode it.
 
 Every stage takes all documents that its predecessor kept and returns a table of documents; the last
-one returns piece ids. Stages are stored between each other in the session's shared folder.
+one returns piece ids. Stages are stored between each other in the session's shared folder, and each one
+takes ``docs`` just as it is read from these Parquet files.
 """
 
 from __future__ import annotations
@@ -18,22 +19,22 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return simhash.keep_one(docs)
+    return simhash.keep_one(docs, in_files=True)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document already has."""
-    return suffix_dedup.without_repeats(docs)
+    return suffix_dedup.without_repeats(docs, in_files=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, some of them twice, until every source has its share."""
-    return mixing.mixed(docs)
+    return mixing.mixed(docs, in_files=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts as pieces."""
-    return piece_dropout.encode_documents(docs)
+    """Encode the texts as pieces. A document that the mix takes twice is cut in two ways."""
+    return piece_dropout.encode_documents(tables.keyed(docs, in_files=True).select("row.doc_id", "row.text", "row_key"), key="row_key")
 
 
 STAGES = [
