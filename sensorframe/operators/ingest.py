@@ -5,11 +5,11 @@ repeated batches and late batches. Ingest
 
 1. keys each landed row by the recording its file belongs to (a join with the
    small recording-file listing),
-2. drops repeated rows and fuses the two sensors in a single shuffle: a
-   ``groupBy(recording, idx)`` over the union of both sensors' rows, and
-3. accepts a recording only when both files hold exactly the rows their
-   headers promise; every other recording goes to a quarantine table with the
-   first reason that applies.
+2. accepts a recording only when both files hold exactly the rows their
+   headers promise, from counts that need no shuffle of the samples; every other recording goes to a quarantine table with the
+   first reason that applies, and
+3. drops repeated rows of accepted recordings and fuses their two sensors in a single shuffle: a
+   ``groupBy(recording, idx)`` over the union of both sensors' rows.
 
 Sensors are aligned by row position, never by time stamp.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.schemas import ACC_CHANNELS, RECORDING_KEY
+from sensorframe.session import stored
 from sensorframe.sources.listing import (
     DEFAULT_CLASSES,
     encode_labels_column,
@@ -171,70 +172,88 @@ def fuse_sensors(rec_files: DataFrame, acc: DataFrame, ppg: DataFrame) -> DataFr
     )
 
 
-def recording_status(rec_files: DataFrame, fused: DataFrame) -> DataFrame:
+def _landed_positions(sensor: str, rows: DataFrame) -> DataFrame:
+    """Row positions landed per file, as one bitmap for each 32,768 positions."""
+    return rows.groupBy("file_id", F.bitmap_bucket_number("row_no").alias("bucket")).agg(
+        F.lit(sensor).alias("sensor"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("row_no")).alias("bits"),
+        F.min("row_no").alias("lo"),
+        F.max("row_no").alias("hi"),
+        F.count("*").alias("landed"),
+    )
+
+
+def recording_status(rec_files: DataFrame, acc: DataFrame, ppg: DataFrame) -> DataFrame:
     """Per recording with a file: distinct landed rows per sensor and the reject reason.
 
-    ``reason`` is NULL for an accepted recording. Row counts come from partial
-    aggregates of the fused rows, so a very long recording costs no more than
-    a short one.
+    ``reason`` is NULL for an accepted recording; ``landed`` counts its rows of both sensors with
+    repeats. Only file ids and row positions are read. Tasks turn them into bitmaps, so the exact distinct
+    counts need no shuffle of the samples and a very long recording costs no more than many short ones.
     """
-    stats = fused.groupBy(*RECORDING_KEY).agg(
-        F.count_if("has_acc").alias("acc_rows"),
-        F.min(F.when(F.col("has_acc"), F.col("idx"))).alias("acc_min"),
-        F.max(F.when(F.col("has_acc"), F.col("idx"))).alias("acc_max"),
-        F.count_if("has_ppg").alias("ppg_rows"),
-        F.min(F.when(F.col("has_ppg"), F.col("idx"))).alias("ppg_min"),
-        F.max(F.when(F.col("has_ppg"), F.col("idx"))).alias("ppg_max"),
+    landed = _landed_positions("acc", acc).unionByName(_landed_positions("ppg", ppg))
+    buckets = (
+        landed.join(rec_files.select("file_id", "sensor", *RECORDING_KEY), ["file_id", "sensor"])
+        .groupBy(*RECORDING_KEY, "sensor", "bucket")
+        .agg(
+            F.bitmap_count(F.bitmap_or_agg("bits")).alias("rows"),
+            F.min("lo").alias("lo"),
+            F.max("hi").alias("hi"),
+            F.sum("landed").alias("landed"),
+        )
+    )
+    of = {s: F.col("sensor") == s for s in ("acc", "ppg")}
+    stats = buckets.groupBy(*RECORDING_KEY).agg(
+        F.sum("landed").alias("landed"),
+        *[F.sum(F.when(of[s], F.col("rows"))).alias(f"{s}_rows") for s in of],
+        *[F.min(F.when(of[s], F.col("lo"))).alias(f"{s}_min") for s in of],
+        *[F.max(F.when(of[s], F.col("hi"))).alias(f"{s}_max") for s in of],
     )
     shapes = rec_files.groupBy(*RECORDING_KEY).agg(
-        F.min(F.when(F.col("sensor") == "acc", F.col("file_id"))).alias("acc_file_id"),
-        F.min(F.when(F.col("sensor") == "ppg", F.col("file_id"))).alias("ppg_file_id"),
-        F.min(F.when(F.col("sensor") == "acc", F.col("n_rows"))).alias("acc_n"),
-        F.min(F.when(F.col("sensor") == "ppg", F.col("n_rows"))).alias("ppg_n"),
+        *[F.min(F.when(of[s], F.col("file_id"))).alias(f"{s}_file_id") for s in of],
+        *[F.min(F.when(of[s], F.col("n_rows"))).alias(f"{s}_n") for s in of],
     )
-    s = shapes.join(stats, RECORDING_KEY, "left")
+    both = shapes.join(stats, RECORDING_KEY, "left")
     acc_rows = F.coalesce(F.col("acc_rows"), F.lit(0))
     ppg_rows = F.coalesce(F.col("ppg_rows"), F.lit(0))
 
-    def exact(rows: Column, lo: str, hi: str, n: str) -> Column:
-        return F.coalesce(
-            (rows == F.col(n)) & (F.col(lo) == 0) & (F.col(hi) == F.col(n) - 1), F.lit(False)
-        )
+    def exact(rows: Column, sensor: str) -> Column:
+        n = F.col(f"{sensor}_n")
+        whole = (rows == n) & (F.col(f"{sensor}_min") == 0) & (F.col(f"{sensor}_max") == n - 1)
+        return F.coalesce(whole, F.lit(False))
 
     reason = (
         F.when(F.col("acc_file_id").isNull() | F.col("ppg_file_id").isNull(), "orphan")
         .when((acc_rows == 0) | (ppg_rows == 0), "no_rows")
-        .when(
-            ~exact(acc_rows, "acc_min", "acc_max", "acc_n")
-            | ~exact(ppg_rows, "ppg_min", "ppg_max", "ppg_n"),
-            "row_gap",
-        )
+        .when(~exact(acc_rows, "acc") | ~exact(ppg_rows, "ppg"), "row_gap")
         .when(F.col("acc_n") != F.col("ppg_n"), "length_mismatch")
     )
-    return s.select(
+    return both.select(
         *RECORDING_KEY,
         reason.alias("reason"),
-        F.when(F.col("acc_file_id").isNotNull(), acc_rows).otherwise(F.lit(0)).alias("acc_rows"),
-        F.when(F.col("ppg_file_id").isNotNull(), ppg_rows).otherwise(F.lit(0)).alias("ppg_rows"),
-        F.col("acc_n").alias("n_rows"),
+        acc_rows.cast("long").alias("acc_rows"),
+        ppg_rows.cast("long").alias("ppg_rows"),
+        F.coalesce("landed", F.lit(0)).cast("long").alias("landed"),
     )
 
 
-def ingest(
+def accepted_lengths(status: DataFrame, classes: Sequence[str] = DEFAULT_CLASSES) -> DataFrame:
+    """Accepted recordings with their label and number of samples."""
+    return status.filter(F.col("reason").isNull()).select(
+        *RECORDING_KEY, encode_labels_column(classes).alias("label"), F.col("acc_rows").alias("samples")
+    )
+
+
+def accepted_samples(
+    status: DataFrame,
     rec_files: DataFrame,
     acc: DataFrame,
     ppg: DataFrame,
     classes: Sequence[str] = DEFAULT_CLASSES,
-) -> tuple[DataFrame, DataFrame]:
-    """The accepted samples and the rejected recordings.
-
-    ``samples`` has one row per accepted recording and idx; ``rejects`` one
-    row per other recording that has a recording file.
-    """
-    fused = fused_rows(rec_files, acc, ppg)
-    status = recording_status(rec_files, fused)
+) -> DataFrame:
+    """One row per accepted recording and idx; the samples are shuffled once."""
     accepted = status.filter(F.col("reason").isNull()).select(*RECORDING_KEY)
-    samples = fused.join(accepted, RECORDING_KEY).select(
+    files = rec_files.join(accepted, RECORDING_KEY, "left_semi")
+    return fused_rows(files, acc, ppg).select(
         "subject",
         "activity",
         encode_labels_column(classes).alias("label"),
@@ -243,30 +262,34 @@ def ingest(
         *ACC_CHANNELS,
         "ppg",
     )
-    rejects = status.filter(F.col("reason").isNotNull()).select(
-        *RECORDING_KEY,
-        "reason",
-        F.col("acc_rows").cast("long"),
-        F.col("ppg_rows").cast("long"),
-    )
-    return samples, rejects
 
 
-# Summaries over the samples table -------------------------------------------
+def rejected_recordings(status: DataFrame) -> DataFrame:
+    """One row per recording that has a recording file and isn't accepted."""
+    return status.filter(F.col("reason").isNotNull()).select(*RECORDING_KEY, "reason", "acc_rows", "ppg_rows")
 
 
-def recording_lengths(samples: DataFrame) -> DataFrame:
-    """Samples per recording (each idx once), with its label."""
-    return samples.groupBy(*RECORDING_KEY).agg(
-        F.first("label").alias("label"), F.count("*").alias("samples")
-    )
+def ingest(
+    rec_files: DataFrame,
+    acc: DataFrame,
+    ppg: DataFrame,
+    classes: Sequence[str] = DEFAULT_CLASSES,
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted samples and the rejected recordings.
+
+    What is accepted is decided first, from small counts that are stored once.
+    """
+    status = stored(recording_status(rec_files, acc, ppg), "recordings")
+    return accepted_samples(status, rec_files, acc, ppg, classes), rejected_recordings(status)
+
+
+# Summaries over the samples table -------------------------------------------
 
 
-def recording_census(samples: DataFrame) -> DataFrame:
+def recording_census(lengths: DataFrame) -> DataFrame:
     """Recordings, samples and recording length range per subject and activity."""
     return (
-        recording_lengths(samples)
-        .groupBy("subject", "activity")
+        lengths.groupBy("subject", "activity")
         .agg(
             F.first("label").alias("label"),
             F.count("*").alias("records"),
@@ -297,34 +320,23 @@ def with_neighbours(
     """Add ``prev_<c>`` and ``next_<c>``: the values at ``idx - 1`` and ``idx + 1``.
 
     Rows are ordered by ``idx`` inside blocks of ``block`` positions, so no
-    task ever holds more than one block of one series; the two rows at each
-    block edge take their outer neighbour from a small edge table.
+    task ever holds more than one block of one series. The rows at a block's edges are
+    sent to the neighbouring block too, which needs them only as neighbours.
     """
-    key = list(key)
-    blk = F.floor(F.col("idx") / block)
-    w = Window.partitionBy(*key, blk.alias("_blk")).orderBy("idx")
-    inner = df.select(
-        *df.columns,
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in columns],
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in columns],
-    )
+    own = F.floor(F.col("idx") / block)
     pos = F.pmod(F.col("idx"), F.lit(block))
-    edge_rows = df.filter((pos == 0) | (pos == block - 1)).select(*key, "idx", *columns)
-    interior = inner.filter((pos != 0) & (pos != block - 1))
-    edges = inner.filter((pos == 0) | (pos == block - 1))
-    left = edge_rows.select(
-        *key, (F.col("idx") + 1).alias("idx"), *[F.col(c).alias(f"_l_{c}") for c in columns]
-    )
-    right = edge_rows.select(
-        *key, (F.col("idx") - 1).alias("idx"), *[F.col(c).alias(f"_r_{c}") for c in columns]
-    )
-    fixed = edges.join(left, [*key, "idx"], "left").join(right, [*key, "idx"], "left")
-    fixed = fixed.select(
-        *df.columns,
-        *[F.coalesce(f"prev_{c}", f"_l_{c}").alias(f"prev_{c}") for c in columns],
-        *[F.coalesce(f"next_{c}", f"_r_{c}").alias(f"next_{c}") for c in columns],
+    blocks = F.when(pos == 0, F.array(own, own - 1)).when(pos == block - 1, F.array(own, own + 1)).otherwise(F.array(own))
+    w = Window.partitionBy(*key, "_block").orderBy("idx")
+    return (
+        df.select("*", F.explode(blocks).alias("_block"))
+        .select(
+            "*",
+            *[F.lag(c).over(w).alias(f"prev_{c}") for c in columns],
+            *[F.lead(c).over(w).alias(f"next_{c}") for c in columns],
+        )
+        .filter(F.col("_block") == own)
+        .drop("_block")
     )
-    return interior.unionByName(fixed)
 
 
 SPIKE_THRESHOLD = 5000.0
@@ -339,18 +351,12 @@ def _spike(value: Column, prev: Column, nxt: Column, threshold: float) -> Column
     )
 
 
-def signal_quality_report(
-    samples: DataFrame,
-    rec_files: DataFrame,
-    acc: DataFrame,
-    ppg: DataFrame,
-    threshold: float = SPIKE_THRESHOLD,
-) -> DataFrame:
+def signal_quality_report(samples: DataFrame, status: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
     """Defects per accepted recording, counted on the whole recording.
 
     ``acc_spikes`` counts (idx, axis) pairs whose value differs from both
     neighbours by more than ``threshold``; ``repeated_rows`` counts landed rows
-    beyond the first per file and row position.
+    beyond the first per file and row position, from :func:`recording_status`.
     """
     near = with_neighbours(samples, RECORDING_KEY, ACC_CHANNELS)
     spikes = sum(
@@ -364,22 +370,14 @@ def signal_quality_report(
         F.count_if(F.col("ppg") == 0.0).alias("ppg_zero"),
         F.sum(spikes).alias("acc_spikes"),
     )
-    files = _keyed_files(rec_files)
-    landed = (
-        acc.select("file_id", "row_no")
-        .unionByName(ppg.select("file_id", "row_no"))
-        .join(files, "file_id")
-        .groupBy(*RECORDING_KEY)
-        .agg(F.count("*").alias("landed"))
-    )
     # An accepted recording holds exactly ``samples`` distinct rows in each of
     # its two files, so every landed row beyond those is a repeat.
-    return defects.join(landed, RECORDING_KEY, "left").select(
+    return defects.join(status.select(*RECORDING_KEY, "landed"), RECORDING_KEY).select(
         *RECORDING_KEY,
         "samples",
         "acc_nan",
         "ppg_nan",
         "ppg_zero",
         F.coalesce(F.col("acc_spikes"), F.lit(0)).cast("long").alias("acc_spikes"),
-        F.coalesce(F.col("landed") - 2 * F.col("samples"), F.lit(0)).cast("long").alias("repeated_rows"),
+        (F.col("landed") - 2 * F.col("samples")).cast("long").alias("repeated_rows"),
     )

@@ -80,10 +80,17 @@ def window_counts(
     samples: DataFrame, window: int = DEFAULT_WINDOW, overlap: int = DEFAULT_OVERLAP
 ) -> DataFrame:
     """Full windows per recording, from its sample count alone."""
-    stride(window, overlap)
     lengths = samples.groupBy(*RECORDING_KEY).agg(
         F.first("label").alias("label"), F.count("*").alias("samples")
     )
+    return length_windows(lengths, window, overlap)
+
+
+def length_windows(
+    lengths: DataFrame, window: int = DEFAULT_WINDOW, overlap: int = DEFAULT_OVERLAP
+) -> DataFrame:
+    """Full windows of recordings whose ``label`` and number of ``samples`` are known."""
+    stride(window, overlap)
     return lengths.select(
         *RECORDING_KEY,
         F.col("label").cast("int").alias("label"),

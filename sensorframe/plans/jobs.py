@@ -20,7 +20,7 @@ from sensorframe.operators import ingest as ing
 from sensorframe.operators import signal as sig
 from sensorframe.operators import windows as win
 from sensorframe.schemas import DATASET_COLUMNS, RECORDING_KEY, REJECTS, SAMPLES
-from sensorframe.session import fresh_dir
+from sensorframe.session import fresh_dir, stored
 from sensorframe.sources import listing, snapshots, tables
 
 DEFAULT_CLASSES = listing.DEFAULT_CLASSES
@@ -92,8 +92,26 @@ def fuse_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_frames(
     spark: SparkSession, tables_dir: str, classes: Sequence[str] = DEFAULT_CLASSES
 ) -> tuple[DataFrame, DataFrame]:
-    """Lazy accepted samples and rejects of the landed tables."""
-    return ing.ingest(
+    """Accepted samples and rejects of the landed tables."""
+    status = recording_status(spark, tables_dir, classes)
+    return _samples_of(spark, tables_dir, status, classes), ing.rejected_recordings(status)
+
+
+def recording_status(
+    spark: SparkSession, tables_dir: str, classes: Sequence[str] = DEFAULT_CLASSES
+) -> DataFrame:
+    """What the ingest decides about every recording, stored once: one small row each."""
+    status = ing.recording_status(
+        _rec_files(spark, tables_dir, classes),
+        tables.acc_samples(spark, tables_dir),
+        tables.ppg_samples(spark, tables_dir),
+    )
+    return stored(status, "recordings")
+
+
+def _samples_of(spark: SparkSession, tables_dir: str, status: DataFrame, classes: Sequence[str] = DEFAULT_CLASSES) -> DataFrame:
+    return ing.accepted_samples(
+        status,
         _rec_files(spark, tables_dir, classes),
         tables.acc_samples(spark, tables_dir),
         tables.ppg_samples(spark, tables_dir),
@@ -105,6 +123,11 @@ def samples(spark: SparkSession, tables_dir: str, classes: Sequence[str] = DEFAU
     return ingest_frames(spark, tables_dir, classes)[0]
 
 
+def lengths(spark: SparkSession, tables_dir: str, classes: Sequence[str] = DEFAULT_CLASSES) -> DataFrame:
+    """Accepted recordings with label and number of samples; no signal is read."""
+    return ing.accepted_lengths(recording_status(spark, tables_dir, classes), classes)
+
+
 def run_ingest(
     spark: SparkSession,
     tables_dir: str,
@@ -148,24 +171,19 @@ def ingest_rejects(
 
 
 def recording_census(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.recording_census(samples(spark, tables_dir))
+    return ing.recording_census(lengths(spark, tables_dir))
 
 
 def window_counts(
     spark: SparkSession, tables_dir: str, window: int = W, overlap: int = OVERLAP
 ) -> DataFrame:
-    return win.window_counts(samples(spark, tables_dir), window, overlap).select(
-        *RECORDING_KEY, "samples", "windows"
-    )
+    counts = win.length_windows(lengths(spark, tables_dir), window, overlap)
+    return counts.select(*RECORDING_KEY, "samples", "windows")
 
 
 def signal_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.signal_quality_report(
-        samples(spark, tables_dir),
-        _rec_files(spark, tables_dir),
-        tables.acc_samples(spark, tables_dir),
-        tables.ppg_samples(spark, tables_dir),
-    )
+    status = recording_status(spark, tables_dir)
+    return ing.signal_quality_report(_samples_of(spark, tables_dir, status), status)
 
 
 # Windows and their repair ---------------------------------------------------------
@@ -214,15 +232,14 @@ def normalize_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Balance and the training-ready dataset -----------------------------------------
 
 
-def _balance_from(s: DataFrame, window: int, overlap: int) -> DataFrame:
-    counts = win.window_counts(s, window, overlap).select("subject", "label", "windows")
-    return ds.class_balance(counts)
+def _balance(counts: DataFrame) -> DataFrame:
+    return ds.class_balance(counts.select("subject", "label", "windows"))
 
 
 def class_balance(
     spark: SparkSession, tables_dir: str, window: int = W, overlap: int = OVERLAP
 ) -> DataFrame:
-    return _balance_from(samples(spark, tables_dir), window, overlap)
+    return _balance(win.length_windows(lengths(spark, tables_dir), window, overlap))
 
 
 def build_dataset(
@@ -231,13 +248,15 @@ def build_dataset(
     overlap: int = OVERLAP,
     train: Sequence[int] = TRAIN,
     validation: Sequence[int] = VALIDATION,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Windows of ``s``, cleaned, normalised and oversampled for train and validation subjects.
 
-    Class counts come from recording lengths, so the window plan runs once;
+    Class counts come from recording lengths (``known``, else counted from ``s``), so the window plan runs once;
     the majority check fails before any window is built.
     """
-    factors = ds.multipliers(_balance_from(s, window, overlap), [*train, *validation])
+    counts = win.window_counts(s, window, overlap) if known is None else win.length_windows(known, window, overlap)
+    factors = ds.multipliers(_balance(counts), [*train, *validation])
     built = sig.normalize_windows(sig.clean_windows(_windows_from(s, window, overlap)))
     return ds.oversample(built, factors).select(*DATASET_COLUMNS)
 
@@ -248,7 +267,7 @@ def oversample(
     train: Sequence[int] = TRAIN,
     validation: Sequence[int] = VALIDATION,
 ) -> DataFrame:
-    return build_dataset(samples(spark, tables_dir), W, OVERLAP, train, validation)
+    return dataset_rows(spark, tables_dir, train=train, validation=validation)
 
 
 def dataset_keys(
@@ -258,14 +277,20 @@ def dataset_keys(
     train: Sequence[int] = TRAIN,
     validation: Sequence[int] = VALIDATION,
 ) -> DataFrame:
-    """Keys of the rows :func:`build_dataset` stores, from recording lengths alone.
+    """Keys of the rows that :func:`build_dataset` makes of samples ``s``, without building them."""
+    return _keys_of(win.window_counts(s, window, overlap), train, validation)
+
+
+def _keys_of(
+    counts: DataFrame, train: Sequence[int] = TRAIN, validation: Sequence[int] = VALIDATION
+) -> DataFrame:
+    """Keys of the dataset's rows from the windows per recording.
 
     Accepted recordings hold every position ``0..n-1``, so recording ``r``
     yields windows ``0..windows_r - 1`` and each is stored ``multiplier`` times.
     Queries that need only keys therefore never assemble a window.
     """
-    counts = win.window_counts(s, window, overlap)
-    factors = ds.multipliers(ds.class_balance(counts.select("subject", "label", "windows")), [*train, *validation])
+    factors = ds.multipliers(_balance(counts), [*train, *validation])
     m = F.coalesce(F.col("multiplier"), F.lit(1)).cast("int")
     return (
         counts.filter(F.col("windows") > 0)
@@ -284,9 +309,17 @@ def dataset_keys(
     )
 
 
+def stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the rows that ``preprocess_dataset`` stores; no signal is read."""
+    return _keys_of(win.length_windows(lengths(spark, tables_dir)))
+
+
 def dataset_rows(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    """The rows ``preprocess_dataset`` stores, as a lazy plan over the landed tables."""
-    return build_dataset(samples(spark, tables_dir), **params)
+    """The rows ``preprocess_dataset`` stores, as a plan over the landed tables."""
+    classes = params.pop("classes", DEFAULT_CLASSES)
+    status = recording_status(spark, tables_dir, classes)
+    known = ing.accepted_lengths(status, classes)
+    return build_dataset(_samples_of(spark, tables_dir, status, classes), known=known, **params)
 
 
 def balance_summary(
@@ -297,12 +330,9 @@ def balance_summary(
     train: Sequence[int] = TRAIN,
     validation: Sequence[int] = VALIDATION,
 ) -> DataFrame:
-    # Names and counts come from the same per-recording counts, so the samples
-    # are aggregated once and both sides reuse that exchange.
-    counts = win.window_counts(samples(spark, tables_dir), window, overlap)
+    counts = win.length_windows(lengths(spark, tables_dir), window, overlap)
     activities = counts.select("subject", "label", "activity").distinct()
-    balance = ds.class_balance(counts.select("subject", "label", "windows"))
-    return ds.balance_summary(balance, activities, [*train, *validation])
+    return ds.balance_summary(_balance(counts), activities, [*train, *validation])
 
 
 def subject_index(
@@ -314,8 +344,7 @@ def subject_index(
     validation: Sequence[int] = VALIDATION,
 ) -> DataFrame:
     """Windows per subject with a recording file, before and after oversampling."""
-    s = samples(spark, tables_dir)
-    balance = _balance_from(s, window, overlap)
+    balance = class_balance(spark, tables_dir, window, overlap)
     factors = ds.multipliers(balance, [*train, *validation])
     after = (
         balance.select("subject", "label", "windows")
@@ -338,16 +367,14 @@ def preprocess(
 ) -> tuple[str, int]:
     """Ingest, build and store the window dataset as a new snapshot version.
 
-    The ingested samples are written first (below the store), which cuts the
-    lineage: the window plan and the class counts both read that table
-    instead of repeating the ingest shuffle. Returns ``(store, version)``.
+    The parameters and the class counts are checked before anything is built or stored.
+    Returns ``(store, version)``.
     """
     win.stride(window, overlap)
+    rows = dataset_rows(
+        spark, tables_dir, window=window, overlap=overlap, classes=classes, train=train, validation=validation
+    )
     store = store or fresh_dir(spark, "dataset")
-    ingest_dir = fresh_dir(spark, "ingest")
-    run_ingest(spark, tables_dir, ingest_dir, classes)
-    s = read_samples(spark, ingest_dir)
-    rows = build_dataset(s, window, overlap, train, validation)
     version = snapshots.write_snapshot(rows, store, window, overlap, classes)
     if table_name:
         snapshots.register_table(spark, table_name, store, version)
@@ -382,7 +409,7 @@ def select_subjects(spark: SparkSession, tables_dir: str, subjects: Sequence[int
 
 
 def assign_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ds.assign_splits(dataset_keys(samples(spark, tables_dir))).select(
+    return ds.assign_splits(stored_keys(spark, tables_dir)).select(
         "subject", "label", "record", "window_idx", "copy", "split"
     )
 
@@ -399,11 +426,11 @@ def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ds.split_class_counts(ds.training_splits(dataset_keys(samples(spark, tables_dir))))
+    return ds.split_class_counts(ds.training_splits(stored_keys(spark, tables_dir)))
 
 
 def canonical_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ds.canonical_order(dataset_keys(samples(spark, tables_dir)))
+    return ds.canonical_order(stored_keys(spark, tables_dir))
 
 
 def take_examples(
@@ -413,8 +440,9 @@ def take_examples(
 
     Rows are chosen by their keys; windows are built for the chosen recordings only.
     """
-    s = samples(spark, tables_dir)
-    keys = dataset_keys(s)
+    status = recording_status(spark, tables_dir)
+    s = _samples_of(spark, tables_dir, status)
+    keys = _keys_of(win.length_windows(ing.accepted_lengths(status)))
     first = ds.training_splits(keys).filter(F.col("split") == split).orderBy(*ds.order_key()).limit(n)
     chosen = ds.rank_in_order(keys, first)
     # At most n rows, so every executor can hold them.

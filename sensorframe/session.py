@@ -39,6 +39,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, with its real size known to Spark."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Rows of a table folder, none if it does not exist yet. Any other error is raised."""
     try:

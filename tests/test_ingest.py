@@ -61,7 +61,7 @@ def test_pairing_and_quality_report(spark):
     status = {(r.subject, r.activity, r.record): r.status for r in ing.pair_recordings(rec).collect()}
     assert status[(0, "squat", 1)] == "acc_only" and status[(0, "rest", 1)] == "paired"
     samples, _ = ing.ingest(rec, _acc(spark), _ppg(spark))
-    report = ing.signal_quality_report(samples, rec, _acc(spark), _ppg(spark)).collect()
+    report = ing.signal_quality_report(samples, ing.recording_status(rec, _acc(spark), _ppg(spark))).collect()
     assert len(report) == 1
     r = report[0]
     assert (r.samples, r.acc_nan, r.ppg_nan, r.ppg_zero, r.acc_spikes, r.repeated_rows) == (3, 1, 0, 0, 0, 1)

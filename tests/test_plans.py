@@ -31,3 +31,12 @@ def test_split_reads_prune_subject_folders_and_columns(spark):
     assert "PartitionFilters: [subject" in plan and "IN (5,6)]" in plan
     assert "ReadSchema: struct<label:int,window_idx:int>" in plan
     assert chosen.filter(~F.col("subject").isin(5, 6)).count() == 0
+
+
+def test_samples_are_scanned_and_shuffled_once(spark):
+    d = data_dir("sf0.01")
+    plan = _plan(jobs.samples(spark, d)).split("== Initial Plan ==")[-1]
+    assert plan.count("acc_x:double") == 1 and plan.count("ppg:double") == 1
+    assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == 1
+    for counted in (jobs.window_counts(spark, d), jobs.recording_census(spark, d), jobs.assign_splits(spark, d)):
+        assert "acc_samples" not in _plan(counted)  # lengths are known without the signal
