@@ -106,6 +106,24 @@ def run_summary(run_log: DataFrame) -> DataFrame:
     )
 
 
+def training_history(run_log: DataFrame, data_version: str | None = None) -> DataFrame:
+    """``loss`` and ``val_loss`` per run and epoch, each numbered from 1 in the order of logging.
+
+    At equal times NULL comes first and NaN last. Identical repeated rows count once. ``data_version`` keeps the runs
+    of one dataset version.
+    """
+    log = run_log.distinct()
+    order = Window.partitionBy("run_id", "key").orderBy("logged_at", F.col("number").asc_nulls_first())
+    logged = log.where((F.col("kind") == "metric") & F.col("key").isin("loss", "val_loss"))
+    epochs = logged.select("run_id", "key", "number", F.row_number().over(order).alias("epoch"))
+    figures = epochs.groupBy("run_id", "epoch").agg(
+        *[F.max(F.when(F.col("key") == k, F.col("number"))).alias(k) for k in ("loss", "val_loss")]
+    )
+    versions = log.groupBy("run_id").agg(_latest("param", "data_version", F.col("text")).alias("data_version"))
+    found = figures.join(versions, "run_id").select("run_id", "data_version", "epoch", "loss", "val_loss")
+    return found if data_version is None else found.where(F.col("data_version") == str(data_version))
+
+
 def registry_events(versions: DataFrame) -> DataFrame:
     """Registry events with repeated ones (same ``seq``) counted once."""
     return versions.dropDuplicates(["seq"])
@@ -266,11 +284,15 @@ def append_run_log(rows: DataFrame, log_dir: str) -> None:
     rows.select(*RUN_LOG_COLUMNS, F.localtimestamp().alias("logged_at")).write.mode("append").parquet(log_dir)
 
 
-def append_events(events: DataFrame, registry_dir: str) -> None:
-    """Append registry events, stamped with the change time, in one write."""
+def append_events(events: DataFrame, registry_dir: str, models_dir: str | None = None) -> None:
+    """Append registry events, stamped with the change time, in one write.
+
+    ``source`` names where the version's model is stored, if ``models_dir`` has it, else only the version.
+    """
+    version = F.concat(F.col("name"), F.lit("/v="), F.col("version").cast("string"))
     events.select(
         *REGISTRY_EVENT_COLUMNS[:4],
-        F.concat(F.lit("models:/"), F.col("name"), F.lit("/"), F.col("version").cast("string"), F.lit("/artifacts/model")).alias("source"),
+        F.concat(F.lit("models:/" if models_dir is None else f"{models_dir.rstrip('/')}/"), version).alias("source"),
         "seq",
         F.localtimestamp().alias("changed_at"),
     ).select("name", "version", "stage", "run_id", "source", "seq", "changed_at").coalesce(1).write.mode("append").parquet(registry_dir)

@@ -10,6 +10,7 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from sensorframe.operators import signal as sig
 from sensorframe.operators import windows as win
 from sensorframe.schemas import DATASET_COLUMNS, RECORDING_KEY, REJECTS, SAMPLES
 from sensorframe.session import fresh_dir, stored
-from sensorframe.sources import listing, snapshots, tables
+from sensorframe.sources import listing, matrix_files, snapshots, tables
 
 DEFAULT_CLASSES = listing.DEFAULT_CLASSES
 W = win.DEFAULT_WINDOW
@@ -33,6 +34,9 @@ TEST = ds.DEFAULT_TEST
 #: Where the loader lands the raw recording tree.
 RAW_ROOT = "/data/wristlab/raw"
 
+#: Where matrix files are uploaded that no loader has read.
+INBOX_ROOT = "/data/wristlab/inbox"
+
 #: Name under which the stored dataset is registered in the catalog.
 DATASET_TABLE = "ppg_acc_dataset"
 
@@ -137,13 +141,14 @@ def run_ingest(
     """Write ``samples`` and, next to it, ``rejects``; return the folder."""
     out_dir = out_dir or fresh_dir(spark, "ingest")
     s, r = ingest_frames(spark, tables_dir, classes)
-    s.write.mode("errorifexists").parquet(f"{out_dir}/samples")
+    s.write.mode("errorifexists").parquet(f"{out_dir}/samples/load=batch")
     r.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return out_dir
 
 
 def read_samples(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(SAMPLES).parquet(f"{out_dir}/samples")
+    """The samples table, to which every kind of ingest appends a folder of its own."""
+    return spark.read.schema(SAMPLES).parquet(f"{out_dir}/samples").select(*SAMPLES.names)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -170,6 +175,25 @@ def ingest_rejects(
     return read_rejects(spark, run_ingest(spark, tables_dir, out_dir, classes))
 
 
+def run_matrix_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, root: str = INBOX_ROOT) -> str:
+    """Decode uploaded matrix files; write ``samples`` and, next to it, ``rejects``; return the folder."""
+    out_dir = out_dir or fresh_dir(spark, "matrix-ingest")
+    s, r = matrix_files.ingest_matrix_files(tables.matrix_files(spark, tables_dir), root)
+    s.write.mode("errorifexists").parquet(f"{out_dir}/samples/load=files")
+    r.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    return out_dir
+
+
+def ingest_matrix_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the matrix file ingest and return the stored samples table."""
+    return read_samples(spark, run_matrix_ingest(spark, tables_dir, out_dir))
+
+
+def matrix_file_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the matrix file ingest and return the files it refused."""
+    return spark.read.schema("file_id long, path string, reason string").parquet(f"{run_matrix_ingest(spark, tables_dir, out_dir)}/rejects")
+
+
 def recording_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.recording_census(lengths(spark, tables_dir))
 
@@ -217,6 +241,23 @@ def clean_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sig.clean_windows(sliding_windows(spark, tables_dir))
 
 
+def cleaning_residue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What cleaning leaves missing, so what training will skip."""
+    return sig.cleaning_residue(clean_windows(spark, tables_dir))
+
+
+#: Recordings uploaded later are compared with those before.
+DRIFT_SINCE = dt.datetime(2026, 10, 20)
+
+
+def signal_drift(spark: SparkSession, tables_dir: str, since: dt.datetime = DRIFT_SINCE) -> DataFrame:
+    """Whether recordings with a file uploaded after ``since`` still look like the older ones."""
+    files = tables.sensor_files(spark, tables_dir)
+    uploaded = listing.select_recording_files(files, DEFAULT_CLASSES, extra_columns=("modified_at",))
+    recordings = uploaded.groupBy(*RECORDING_KEY).agg((F.max("modified_at") > F.lit(since)).alias("new"))
+    return sig.signal_drift(samples(spark, tables_dir).join(stored(recordings, "uploads"), RECORDING_KEY))
+
+
 def center(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sig.center(clean_windows(spark, tables_dir))
 

@@ -4,9 +4,8 @@ Windows, cleaning, normalisation and oversampling are all per subject, so a
 subject whose input did not change keeps exactly the rows it had. A subject
 is affected when one of its recording files was listed after the cutoff, or
 when rows of one of its files landed after it. Only affected subjects are
-rebuilt from the whole input; the other subjects' rows are carried over from
-the previous version unchanged, and the result is stored as the next
-version.
+rebuilt from the whole input and stored as the next version, which shares the other
+subjects' files with the version before.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators import ingest as ing
 from sensorframe.plans import jobs
+from sensorframe.session import stored
 from sensorframe.sources import snapshots, tables
 
 
@@ -33,19 +33,25 @@ def _inputs(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None):
     return files, acc, ppg
 
 
-def samples_as_of(
+def rows_as_of(
     spark: SparkSession,
     tables_dir: str,
     cutoff: dt.datetime | None,
+    window: int = jobs.W,
+    overlap: int = jobs.OVERLAP,
     classes: Sequence[str] = jobs.DEFAULT_CLASSES,
-    subjects: Sequence[int] | None = None,
+    train: Sequence[int] = jobs.TRAIN,
+    validation: Sequence[int] = jobs.VALIDATION,
+    subjects: DataFrame | None = None,
 ) -> DataFrame:
-    """Accepted samples of the input as it stood at ``cutoff`` (all input when None)."""
+    """Dataset rows of the input as it stood at ``cutoff`` (all input when None), of ``subjects`` only if given."""
     files, acc, ppg = _inputs(spark, tables_dir, cutoff)
     rec = ing.recording_files(files, classes)
     if subjects is not None:
-        rec = rec.filter(F.col("subject").isin([int(s) for s in subjects]))
-    return ing.ingest(rec, acc, ppg, classes)[0]
+        rec = rec.join(subjects, "subject", "left_semi")
+    status = stored(ing.recording_status(rec, acc, ppg), "recordings")
+    samples = ing.accepted_samples(status, rec, acc, ppg, classes)
+    return jobs.build_dataset(samples, window, overlap, train, validation, ing.accepted_lengths(status, classes))
 
 
 def build_version_at(
@@ -58,26 +64,21 @@ def build_version_at(
     classes: Sequence[str] = jobs.DEFAULT_CLASSES,
 ) -> int:
     """Store the dataset of the input as it stood at ``cutoff`` as a new version."""
-    rows = jobs.build_dataset(samples_as_of(spark, tables_dir, cutoff, classes), window, overlap)
+    rows = rows_as_of(spark, tables_dir, cutoff, window, overlap, classes)
     return snapshots.write_snapshot(rows, store, window, overlap, classes)
 
 
 def affected_subjects(
     spark: SparkSession, tables_dir: str, cutoff: dt.datetime, classes: Sequence[str] = jobs.DEFAULT_CLASSES
-) -> list[int]:
-    """Subjects with a recording file listed, or rows landed, after ``cutoff``."""
+) -> DataFrame:
+    """Each ``subject`` with a recording file listed, or rows landed, after ``cutoff``."""
     files = tables.sensor_files(spark, tables_dir)
-    rec = ing.recording_files(files, classes).join(
-        files.select("file_id", "modified_at"), "file_id"
-    )
-    late_files = rec.filter(F.col("modified_at") > F.lit(cutoff)).select("subject")
-    late_ids = (
-        tables.acc_samples(spark, tables_dir).filter(F.col("loaded_at") > F.lit(cutoff)).select("file_id")
-        .unionByName(tables.ppg_samples(spark, tables_dir).filter(F.col("loaded_at") > F.lit(cutoff)).select("file_id"))
-        .distinct()
-    )
-    late_rows = late_ids.join(rec.select("file_id", "subject"), "file_id").select("subject")
-    return sorted(r.subject for r in late_files.unionByName(late_rows).distinct().collect())
+    rec = ing.recording_files(files, classes).join(files.select("file_id", "modified_at"), "file_id")
+    late = F.col("loaded_at") > F.lit(cutoff)
+    landed = tables.acc_samples(spark, tables_dir).filter(late).select("file_id")
+    landed = landed.unionByName(tables.ppg_samples(spark, tables_dir).filter(late).select("file_id")).distinct()
+    listed = rec.filter(F.col("modified_at") > F.lit(cutoff)).select("subject")
+    return listed.unionByName(rec.join(landed, "file_id", "left_semi").select("subject")).distinct()
 
 
 def upsert_recording_windows(
@@ -88,21 +89,15 @@ def upsert_recording_windows(
     train: Sequence[int] = jobs.TRAIN,
     validation: Sequence[int] = jobs.VALIDATION,
 ) -> int:
-    """Write the next version: affected subjects rebuilt, all others carried over."""
-    entry = snapshots.resolve_version(spark, store, "latest").collect()[0]
-    window, overlap, classes = int(entry.window_length), int(entry.overlap), list(entry.classes)
-    affected = affected_subjects(spark, tables_dir, cutoff, classes)
-    previous = snapshots.read_snapshot(spark, store, int(entry.version))
-    kept = previous.filter(~F.col("subject").isin(affected)) if affected else previous
-    rows = kept
-    if affected:
-        fresh = samples_as_of(spark, tables_dir, None, classes, affected)
-        rebuilt = jobs.build_dataset(
-            fresh,
-            window,
-            overlap,
-            [s for s in train if s in affected],
-            [s for s in validation if s in affected],
-        )
-        rows = kept.unionByName(rebuilt)
-    return snapshots.write_snapshot(rows, store, window, overlap, classes)
+    """Write the next version: affected subjects rebuilt, all others shared with the version before.
+
+    A store without a version gets its first one, of all subjects, with the default windows.
+    """
+    latest = snapshots.read_manifest(spark, store).orderBy(F.desc("version")).first()
+    if latest is None:
+        return jobs.preprocess(spark, tables_dir, store, train=train, validation=validation, table_name=None)[1]
+    window, overlap, classes = int(latest.window_length), int(latest.overlap), list(latest.classes)
+    affected = stored(affected_subjects(spark, tables_dir, cutoff, classes), "affected")
+    carried = snapshots.read_subject_counts(spark, store, int(latest.version)).join(affected, "subject", "left_anti")
+    rows = rows_as_of(spark, tables_dir, None, window, overlap, classes, train, validation, affected)
+    return snapshots.write_snapshot(rows, store, window, overlap, classes, carried=carried)

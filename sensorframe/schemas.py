@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -82,12 +83,23 @@ MODEL_VERSIONS = StructType(
     ]
 )
 
+MATRIX_FILES = StructType(
+    [
+        StructField("file_id", LongType()),
+        StructField("path", StringType()),
+        StructField("modified_at", TimestampNTZType()),
+        StructField("size_bytes", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
 LANDED = {
     "sensor_files": SENSOR_FILES,
     "acc_samples": ACC_SAMPLES,
     "ppg_samples": PPG_SAMPLES,
     "run_log": RUN_LOG,
     "model_versions": MODEL_VERSIONS,
+    "matrix_files": MATRIX_FILES,
 }
 
 # Tables the jobs produce ----------------------------------------------------

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared working folders, tables that may not exist yet, batch sizing."""
+"""Session-level helpers: shared working folders and tables that may not exist yet."""
 
 from __future__ import annotations
 
@@ -54,13 +54,3 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) ->
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-
-
-def size_batches_for_windows(spark: SparkSession, rows: int = 256) -> None:
-    """Keep Arrow and Parquet batches of ~38 kB window rows to about 10 MB.
-
-    The defaults (10,000 Arrow records, 4,096 Parquet rows) are sized for
-    narrow rows; with one window per row they would hold hundreds of MB.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(max(rows, 64)))

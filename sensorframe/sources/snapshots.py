@@ -3,12 +3,13 @@
 Layout below a store ``root``::
 
     root/data/v=<version>/subject=<s>/part-*.parquet    the window rows
-    root/subjects/v=<version>/part-*.parquet           windows per subject
+    root/subjects/v=<version>/part-*.parquet           windows per subject, and which version's folder has them
     root/_manifest/v=<version>/part-*.parquet          one manifest row
 
 A version's data and subject counts are written first and its manifest row
 last, so a reader that resolves versions through the manifest never sees a
-partial version; earlier versions' folders are never touched again. The
+partial version; earlier versions' folders are never touched again. A version can share the folders of
+subjects that didn't change with an earlier one. The
 convention assumes one writer at a time.
 """
 
@@ -30,7 +31,7 @@ from pyspark.sql.types import (
 )
 from pyspark.errors import AnalysisException
 
-from sensorframe.schemas import DATASET, DATASET_COLUMNS
+from sensorframe.schemas import CHANNELS, DATASET, DATASET_COLUMNS, ROW_KEY
 
 MANIFEST = StructType(
     [
@@ -45,7 +46,11 @@ MANIFEST = StructType(
 )
 
 SUBJECT_COUNTS = StructType(
-    [StructField("subject", IntegerType()), StructField("n_windows", LongType())]
+    [
+        StructField("subject", IntegerType()),
+        StructField("n_windows", LongType()),
+        StructField("stored_in", LongType()),
+    ]
 )
 
 
@@ -76,9 +81,13 @@ def write_snapshot(
     overlap: int,
     classes: Sequence[str],
     max_records_per_file: int = 2000,
+    carried: DataFrame | None = None,
 ) -> int:
     """Store ``rows`` as the next version and return its number.
 
+    ``carried`` holds subjects (as :func:`read_subject_counts` gives them) whose rows the new version shares with
+    the one that stored them; nothing of theirs is read or written.
+
     Rows are written partitioned by ``subject`` (so split reads prune whole
     folders), then the per-subject counts, then the manifest row. Rows are
     brought together by subject first, and a large subject is spread over
@@ -100,9 +109,10 @@ def write_snapshot(
     )
     stored = read_version_path(spark, path)
     counts = stored.groupBy("subject").agg(F.count("*").alias("n_windows"))
-    counts.select(F.col("subject").cast("int"), "n_windows").write.mode(
-        "errorifexists"
-    ).parquet(subjects_path(root, version))
+    counts = counts.select(F.col("subject").cast("int"), "n_windows", F.lit(version).cast("long").alias("stored_in"))
+    if carried is not None:
+        counts = counts.unionByName(carried.select(*SUBJECT_COUNTS.names))
+    counts.write.mode("errorifexists").parquet(subjects_path(root, version))
     n_rows = spark.read.schema(SUBJECT_COUNTS).parquet(subjects_path(root, version)).agg(
         F.coalesce(F.sum("n_windows"), F.lit(0))
     ).collect()[0][0]
@@ -156,10 +166,49 @@ def read_version_path(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DATASET).parquet(path).select(*DATASET_COLUMNS)
 
 
+def _read_subjects(spark: SparkSession, root: str, subjects: list) -> DataFrame:
+    """Rows of the given subjects (with ``stored_in``), from their folders alone."""
+    if not subjects:
+        return spark.createDataFrame([], DATASET)
+    folders = sorted(f"{data_path(root, r.stored_in)}/subject={r.subject}" for r in subjects)
+    base = f"{root.rstrip('/')}/data"
+    return spark.read.schema(DATASET).option("basePath", base).parquet(*folders).select(*DATASET_COLUMNS)
+
+
 def read_snapshot(spark: SparkSession, root: str, version: int | str = "latest") -> DataFrame:
     """The window rows exactly as stored at ``version``."""
     entry = resolve_version(spark, root, version).collect()[0]
-    return read_version_path(spark, entry.path)
+    counts = read_subject_counts(spark, root, int(entry.version))
+    if counts.where(F.col("stored_in") != entry.version).isEmpty():
+        return read_version_path(spark, entry.path)
+    # One short row per subject, whose folders Spark's driver lists anyway.
+    return _read_subjects(spark, root, counts.collect())
+
+
+def compare_snapshots(
+    spark: SparkSession, root: str, before: int | str, after: int | str = "latest"
+) -> DataFrame:
+    """Windows that differ between two versions: ``added``, ``removed`` or ``changed`` from ``before`` to ``after``.
+
+    Subjects whose folder both versions share aren't read. Arrays are compared by a 64-bit hash for each channel, in which
+    NaN equals NaN, so only keys and hashes are shuffled.
+    """
+    sides = []
+    for version in (before, after):
+        number = int(resolve_version(spark, root, version).collect()[0].version)
+        sides.append({(r.subject, r.stored_in): r for r in read_subject_counts(spark, root, number).collect()})
+    old, new = (
+        _read_subjects(spark, root, [r for k, r in own.items() if k not in other]).select(
+            *ROW_KEY, F.col("activity").alias(f"activity_{side}"), F.array(*[F.xxhash64(F.size(c), c) for c in CHANNELS]).alias(side)
+        )
+        for own, other, side in ((*sides, "old"), (*sides[::-1], "new"))
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "changed")
+    return (
+        old.join(new, ROW_KEY, "full")
+        .select("subject", F.coalesce("activity_new", "activity_old").alias("activity"), *ROW_KEY[1:], change.alias("change"))
+        .where("change IS NOT NULL")
+    )
 
 
 def read_subject_counts(spark: SparkSession, root: str, version: int | str = "latest") -> DataFrame:
@@ -192,5 +241,10 @@ def register_table(
         f"PARTITIONED BY (subject) LOCATION '{location}'"
     )
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    counts = read_subject_counts(spark, root, int(entry.version))
+    shared = counts.where(F.col("stored_in") != entry.version).collect()
+    if shared:
+        places = " ".join(f"PARTITION (subject={r.subject}) LOCATION '{data_path(root, r.stored_in)}/subject={r.subject}'" for r in shared)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*DATASET_COLUMNS)

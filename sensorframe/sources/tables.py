@@ -34,3 +34,7 @@ def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_versions")
+
+
+def matrix_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "matrix_files")

@@ -4,17 +4,17 @@ The listing and both sample tables arrive as Parquet files in three landing
 folders, in any order and batch size. One Structured Streaming query reads
 all three (as one union of tagged rows) and, for every micro-batch:
 
-1. stores the batch's raw rows under ``state/raw/epoch=<id>``, partitioned by
-   a bucket of ``file_id`` so later lookups read only the buckets they need;
+1. stores the batch's raw sample rows under ``state/raw/epoch=<id>``, partitioned by
+   a bucket of ``file_id`` so later lookups read only the buckets they need, and its listing rows under ``state/files``;
 2. finds the recordings the batch touched (its files, or files of its rows)
-   that were not emitted before;
-3. runs the batch ingest rule on those recordings over all raw rows landed so
-   far, and writes the newly accepted recordings' samples to
-   ``out/epoch=<id>``.
+   that were not emitted before, from the listing and the keys under ``state/done`` alone;
+3. runs the batch ingest rule on those recordings over the raw rows landed so
+   far, and appends the newly accepted recordings' samples to the samples table that the batch ingest writes too.
 
-Both writes overwrite the epoch's own folder, so a micro-batch replayed after
+All writes overwrite the epoch's own folder, so a micro-batch replayed after
 a failure or restart produces the same files again: no loss, no duplicates.
-The query's checkpoint records which landed files were consumed.
+The query's checkpoint records which landed files were consumed. When the input ends, :meth:`IngestStream.finish`
+reports the recordings that are still incomplete.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, DoubleType, IntegerType
 
 from sensorframe.operators import ingest as ing
-from sensorframe.schemas import ACC_SAMPLES, PPG_SAMPLES, RECORDING_KEY, SAMPLES, SENSOR_FILES
-from sensorframe.session import read_if_exists
+from sensorframe.schemas import ACC_SAMPLES, PPG_SAMPLES, RECORDING_KEY, REJECTS, SAMPLES, SENSOR_FILES
+from sensorframe.session import read_if_exists, stored
 from sensorframe.sources.listing import DEFAULT_CLASSES
 
 BUCKETS = 64
@@ -94,47 +94,51 @@ def _bucket(col: str = "file_id") -> F.Column:
 
 
 RAW_STORED = StructType([*RAW.fields, StructField("bucket", IntegerType()), StructField("epoch", LongType())])
-OUT_STORED = StructType([*SAMPLES.fields, StructField("epoch", LongType())])
+FILES_STORED = StructType([*RAW.fields, StructField("epoch", LongType())])
+DONE = "subject int, activity string, record int, epoch long"
 
 
 class IngestStream:
-    """State and output folders of one continuous ingest, and its micro-batch logic."""
+    """State folder and samples table of one continuous ingest, and its micro-batch logic.
+
+    ``out`` is a folder like the batch ingest's: it gets ``samples`` and, at the end, ``rejects``.
+    """
 
     def __init__(self, spark: SparkSession, landing: str, state: str, out: str,
                  classes: Sequence[str] = DEFAULT_CLASSES) -> None:
         self.spark, self.landing, self.state, self.out = spark, landing, state, out
         self.classes = list(classes)
 
-    def raw(self) -> DataFrame:
-        return read_if_exists(self.spark, f"{self.state}/raw", RAW_STORED)
-
-    def emitted(self, before_epoch: int | None = None) -> DataFrame:
-        out = read_if_exists(self.spark, self.out, OUT_STORED)
-        if before_epoch is not None:
-            out = out.filter(F.col("epoch") < before_epoch)
-        return out
+    def _landed(self, epoch: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Listing and sample rows, up to ``epoch`` if given."""
+        files = read_if_exists(self.spark, f"{self.state}/files", FILES_STORED)
+        raw = read_if_exists(self.spark, f"{self.state}/raw", RAW_STORED)
+        return (files, raw) if epoch is None else (files.filter(F.col("epoch") <= epoch), raw.filter(F.col("epoch") <= epoch))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = self.spark
-        batch.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+        listed = F.col("tbl") == "files"
+        batch.filter(listed).write.mode("overwrite").parquet(f"{self.state}/files/epoch={epoch}")
+        batch.filter(~listed).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{self.state}/raw/epoch={epoch}"
         )
-        raw = self.raw().filter(F.col("epoch") <= epoch)
-        touched_ids = batch.select("file_id").distinct()
-        files_all, _, _ = _split(raw)
-        rec_all = ing.recording_files(files_all, self.classes)
-        touched_rec = rec_all.join(touched_ids, "file_id").select(*RECORDING_KEY).distinct()
-        done = self.emitted(before_epoch=epoch).select(*RECORDING_KEY).distinct()
-        todo = touched_rec.join(done, RECORDING_KEY, "left_anti")
-        todo_files = rec_all.join(todo, RECORDING_KEY)
-        buckets = [r.b for r in todo_files.select(_bucket().alias("b")).distinct().collect()]
+        listing, raw = self._landed(epoch)
+        new = F.col("epoch") == epoch
+        touched = listing.filter(new).select("file_id").unionByName(raw.filter(new).select("file_id")).distinct()
+        rec = ing.recording_files(_split(listing)[0], self.classes)
+        keys = rec.join(touched, "file_id", "left_semi").select(*RECORDING_KEY).distinct()
+        done = read_if_exists(spark, f"{self.state}/done", DONE).filter(F.col("epoch") < epoch)
+        todo = stored(rec.join(keys.join(done, RECORDING_KEY, "left_anti"), RECORDING_KEY, "left_semi"), "todo")
+        buckets = [r.b for r in todo.select(_bucket().alias("b")).distinct().collect()]  # at most BUCKETS
         if not buckets:
             return
-        scoped = raw.filter(F.col("bucket").isin(buckets)).join(todo_files.select("file_id"), "file_id", "left_semi")
-        files, acc, ppg = _split(scoped.unionByName(raw.filter(F.col("tbl") == "files")))
-        rec = ing.recording_files(files, self.classes).join(todo_files.select("file_id"), "file_id", "left_semi")
-        accepted, _ = ing.ingest(rec, acc, ppg, self.classes)
-        accepted.write.mode("overwrite").parquet(f"{self.out}/epoch={epoch}")
+        rows = raw.filter(F.col("bucket").isin(buckets)).join(todo.select("file_id"), "file_id", "left_semi")
+        _, acc, ppg = _split(rows.select(*RAW.names))
+        status = stored(ing.recording_status(todo, acc, ppg), "recordings")
+        samples = ing.accepted_samples(status, todo, acc, ppg, self.classes)
+        samples.write.mode("overwrite").parquet(f"{self.out}/samples/load=epoch-{epoch}")
+        accepted = status.filter(F.col("reason").isNull()).select(*RECORDING_KEY)
+        accepted.write.mode("overwrite").parquet(f"{self.state}/done/epoch={epoch}")
 
     def start(self, checkpoint: str, available_now: bool = True):
         stream = _tagged(self.spark, self.landing)
@@ -146,11 +150,15 @@ class IngestStream:
 
     def samples(self) -> DataFrame:
         """Everything emitted so far, in the samples table's columns."""
-        return self.emitted().select(*SAMPLES.names)
-
-    def incomplete(self) -> DataFrame:
-        """Recordings with a recording file that were never accepted, with the reason."""
-        files, acc, ppg = _split(self.raw())
-        rec = ing.recording_files(files, self.classes)
-        _, rejects = ing.ingest(rec, acc, ppg, self.classes)
-        return rejects
+        return read_if_exists(self.spark, f"{self.out}/samples", SAMPLES).select(*SAMPLES.names)
+
+    def finish(self) -> DataFrame:
+        """Report recordings that have a file and were never accepted, with the reason, once the input has ended."""
+        listing, raw = self._landed()
+        rec = ing.recording_files(_split(listing)[0], self.classes)
+        done = read_if_exists(self.spark, f"{self.state}/done", DONE)
+        rec = rec.join(done, RECORDING_KEY, "left_anti")
+        _, acc, ppg = _split(raw.select(*RAW.names))
+        rejects = ing.rejected_recordings(ing.recording_status(rec, acc, ppg))
+        rejects.write.mode("overwrite").parquet(f"{self.out}/rejects")
+        return self.spark.read.schema(REJECTS).parquet(f"{self.out}/rejects")
