@@ -29,6 +29,10 @@ FURNITURE_NAMES = frozenset(
     "disqus footer form gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that make furniture of a longer name too, as in ``post-comments``, ``comment-list`` or ``site-header``,
+#: unless the name only says what its element has, or is about the header of an article.
+FURNITURE_WORDS = frozenset("comment comments footer header".split())
+HAVING = frozenset("closed disabled enabled has no off on open with without".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_NAMES = frozenset("article entry main post story".split())
 
@@ -61,9 +65,14 @@ LABELLED = (
     (55, 0.0, 140, 0.1, 0, 0.0, 0, 1, 1),
     (90, 0.1, 30, 0.3, 14, 0.0, 0, 1, 1),
     (12, 0.0, 4, 0.0, 14, 0.0, 0, 1, 1),
-    (50, 0.0, 5, 1.0, 6, 1.0, 0, 1, 0),
-    (6, 1.0, 4, 1.0, 5, 1.0, 0, 1, 0),
-    (5, 1.0, 7, 0.9, 0, 0.0, 0, 1, 0),
+    (1, 1.0, 7, 1.0, 60, 0.0, 0, 1, 1),
+    (4, 1.0, 8, 1.0, 7, 1.0, 0, 1, 1),
+    (2, 1.0, 6, 1.0, 6, 1.0, 0, 1, 1),
+    (0, 0.0, 4, 1.0, 30, 0.0, 0, 1, 1),
+    (60, 0.0, 18, 1.0, 45, 0.0, 0, 1, 1),
+    (50, 0.0, 9, 1.0, 12, 1.0, 0, 1, 1),
+    (8, 1.0, 11, 1.0, 9, 0.9, 0, 1, 1),
+    (12, 1.0, 7, 0.9, 0, 0.0, 0, 1, 1),
     (8, 0.0, 60, 0.0, 75, 0.0, 0, 0, 1),
     (60, 0.0, 90, 0.1, 40, 0.0, 0, 0, 1),
     (75, 0.0, 35, 0.0, 6, 0.5, 0, 0, 1),
@@ -76,6 +85,10 @@ LABELLED = (
     (3, 0.0, 70, 0.0, 1, 1.0, 0, 0, 1),
     (1, 1.0, 30, 0.0, 4, 0.0, 0, 0, 1),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0),
+    (48, 0.0, 2, 1.0, 5, 1.0, 0, 0, 0),
+    (2, 1.0, 5, 1.0, 2, 1.0, 0, 0, 0),
+    (5, 1.0, 12, 1.0, 5, 1.0, 0, 0, 0),
+    (5, 1.0, 5, 1.0, 0, 0.0, 0, 0, 0),
     (1, 1.0, 3, 1.0, 70, 0.0, 0, 0, 0),
     (3, 0.7, 8, 0.6, 5, 1.0, 0, 0, 0),
     (2, 1.0, 6, 0.0, 2, 1.0, 0, 0, 0),
@@ -102,6 +115,15 @@ class Element(NamedTuple):
     hidden: bool
 
 
+def _is_furniture(name: list[str]) -> bool:
+    """Whether the words of a class, id or role name page furniture."""
+    if not name or FURNITURE_NAMES.issuperset(name):
+        return bool(name)
+    strong = FURNITURE_WORDS.intersection(name)
+    own_header = strong == {"header"} and not ARTICLE_NAMES.isdisjoint(name)
+    return bool(strong) and HAVING.isdisjoint(name) and not own_header
+
+
 def _element(tag: str, attributes: str, parent: int, around: Element) -> Element:
     """An element inside ``around``. Only its own tag and names make it furniture."""
     given: dict[str, str] = {}
@@ -110,7 +132,7 @@ def _element(tag: str, attributes: str, parent: int, around: Element) -> Element
     names = [re.findall("[a-z]+", name) for key in ("class", "id", "role") for name in given.get(key, "").split()]
     article = around.article or tag in ARTICLE_TAGS or any(not ARTICLE_NAMES.isdisjoint(n) for n in names)
     # "sidebar" and "cookie-banner" are furniture, "has-sidebar" isn't.
-    named = tag not in ("html", "body", *ARTICLE_TAGS) and any(n and FURNITURE_NAMES.issuperset(n) for n in names)
+    named = tag not in ("html", "body", *ARTICLE_TAGS) and any(map(_is_furniture, names))
     furniture = named or tag in FURNITURE_TAGS or (tag == "header" and not around.article)
     hidden = "hidden" in given and given["hidden"] != "until-found" or bool(NO_DISPLAY.search(given.get("style", "")))
     return Element(tag, parent, furniture, article, around.hidden or hidden)
@@ -152,7 +174,8 @@ def blocks(page: str | None) -> list[Block]:
     elements = [Element("", 0, False, False, False)]
     own_words, open_elements = [0], [0]
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, at = 0, 0
+    in_link = 0  # how many elements were open when the link began
 
     def finish() -> None:
         nonlocal linked
@@ -177,7 +200,7 @@ def blocks(page: str | None) -> list[Block]:
         at = m.end()
         tag = (m[3] or "").lower()
         if tag == "a":
-            in_link = not m[2]
+            in_link = 0 if m[2] else len(open_elements)
         if tag == "br":
             parts.append(" ")
         if not tag or tag in INLINE:
@@ -187,9 +210,10 @@ def blocks(page: str | None) -> list[Block]:
             for depth in range(len(open_elements) - 1, 0, -1):
                 if elements[open_elements[depth]].tag == tag:
                     del open_elements[depth:]
+                    # A link ends with the element around it, but not with those inside it.
+                    in_link = in_link if depth >= in_link else 0
                     break
         elif tag not in VOID and not m[4].endswith("/"):
-            in_link = False
             parent = open_elements[-1]
             open_elements.append(len(elements))
             elements.append(_element(tag, m[4], parent, elements[parent]))
@@ -231,14 +255,18 @@ def is_main(tree: tuple | float, features: tuple) -> bool:
 
 
 def main_text(page: str | None, tree: tuple | float) -> str:
-    """Main text of a page: its content blocks, one per line."""
+    """Main text of a page: its content blocks, one per line.
+
+    A page on which no block qualifies, such as a single sentence, gives what is neither furniture nor a link.
+    """
     found = blocks(page)
     around = [(0, 0.0), *((b.words, b.link_share) for b in found), (0, 0.0)]
-    return "\n".join(
+    kept = [
         b.text
         for i, b in enumerate(found)
         if is_main(tree, (*around[i], *around[i + 1], *around[i + 2], b.furniture, b.article))
-    )
+    ]
+    return "\n".join(kept or [b.text for b in found if not b.furniture and b.link_share < 0.5])
 
 
 def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:

@@ -182,8 +182,6 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int
     for r in drawn.distinct().orderBy("lang", F.xxhash64("text"), "text").toLocalIterator():
         if len(samples.get(r.lang, "")) < 2 * SAMPLE:
             samples[r.lang] = samples.get(r.lang, "") + " " + r.text
-    if not samples:
-        raise ValueError("no labelled text to learn languages from")
     return dict(sorted(samples.items()))
 
 
@@ -191,8 +189,10 @@ def identify(text: Column, samples: dict[str, str]) -> Column:
     """Struct of ``lang`` and ``score`` for a text column.
 
     ``score`` runs from 0 (a tie of the two best languages) to 1. Null texts and texts without a
-    letter are ``und`` with score 0. Ties go to the first language by name.
+    letter are ``und`` with score 0, and so are all texts without ``samples``. Ties go to the first language by name.
     """
+    if not samples:
+        return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
     spark = SparkSession.getActiveSession()
     shared = spark.sparkContext.broadcast(_parser(samples))
 

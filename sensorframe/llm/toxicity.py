@@ -16,7 +16,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.llm import tables
@@ -119,7 +119,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and toxicity ``score`` (0 to 1) for every row of ``docs`` (``doc_id``, ``text``).
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either are left out. At most
-    about ``SAMPLE`` documents of each label are learned from. Without both labels in every part all
+    about ``SAMPLE`` documents of each label are learned from. With fewer than three documents of a label all
     scores are 0. Null and empty texts are scored like any text without findings.
     """
     rows = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").distinct()
@@ -130,11 +130,20 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     drawn = rows.where(draw < share).select("*", (1 / share).alias("rows"), F.pmod(F.xxhash64("doc_id"), F.lit(4)).alias("part"))
     # SAMPLE bounds the labels drawn, so every executor can hold them and no text is shuffled.
     sample = tables.stored(
-        docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id").drop("doc_id"), "labelled"
+        docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id"), "labelled"
     )
-    parts = sample.groupBy((F.greatest("part", F.lit(1))).alias("part")).agg(F.countDistinct("toxic").alias("labels")).collect()
-    if len(parts) < 3 or any(p.labels < 2 for p in parts):
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
+
+    def complete(df: DataFrame) -> bool:
+        """Whether each of the three steps has documents of both labels."""
+        step = F.greatest("part", F.lit(1)).alias("step")
+        return df.select(step, "toxic").distinct().count() == 6
+
+    if not complete(sample):
+        # Too few documents for chance to deal them out: each label's are dealt in turn.
+        turn = F.row_number().over(Window.partitionBy("toxic").orderBy("doc_id", F.xxhash64("text")))
+        sample = tables.stored(sample.withColumn("part", F.pmod(turn, F.lit(4))), "labelled")
+        if not complete(sample):
+            return docs.select("doc_id", F.lit(0.0).alias("score"))
     lexicon = learn_lexicon(sample.where("part <= 1").select("text", "toxic"))
     measured = tables.stored(with_features(sample.where("part > 1"), lexicon), "features")
     trees = GBTClassifier(labelCol="toxic", weightCol="rows", maxDepth=3, maxIter=15, stepSize=0.3, seed=0).fit(

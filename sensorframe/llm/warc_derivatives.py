@@ -49,32 +49,63 @@ def _split(data: bytes) -> tuple[bytes, bytes]:
     return (data[: m.start()], data[m.end() :]) if m else (data, b"")
 
 
-def _inflated(body: bytes) -> bytes:
-    """All compressed members of a body. What follows them and isn't compressed is padding."""
+def _inflated(body: bytes, wbits: int = 47) -> bytes | None:
+    """All compressed members of a body, None if it has none. What follows them and isn't compressed is padding."""
     members = []
     while body:
-        inflate = zlib.decompressobj(wbits=47)
+        inflate = zlib.decompressobj(wbits=wbits)
         try:
             members.append(inflate.decompress(body))
         except zlib.error:
             break
         body = inflate.unused_data
-    return b"".join(members) if members else body
+    return b"".join(members) if members else None
 
 
-def _payload(headers: Fields, body: bytes) -> bytes:
-    """The body without transfer and content encoding; what can't be decoded is left as it is."""
+def _is_text(body: bytes) -> bool:
+    """Whether a body can be read as it stands, as archives store it that keep the header of a decoded one."""
+    try:
+        return not re.search(r"[\x00-\x08\x0e-\x1f]", body.decode())
+    except UnicodeDecodeError:
+        return False
+
+
+def _payload(headers: Fields, body: bytes) -> bytes | None:
+    """The body without transfer and content encoding, None if it can't be decoded."""
     if (_value(headers, "transfer-encoding") or "").lower() == "chunked":
         joined, at = [], 0
         while m := re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n").match(body, at):
             at = m.end() + int(m[1], 16)
             joined.append(body[m.end() : at])
         body = b"".join(joined) or body
-    if (_value(headers, "content-encoding") or "").lower() in ("gzip", "deflate"):
-        return _inflated(body)
+    codings = re.findall(r"[^\s,]+", (_value(headers, "content-encoding") or "").lower())
+    for coding in reversed(codings):
+        if coding == "identity" or not body:
+            continue
+        found = None
+        if coding in ("gzip", "x-gzip", "deflate"):
+            found = _inflated(body)
+            if found is None and coding == "deflate":
+                found = _inflated(body, -15)  # without the header that the standard asks for
+        if found is None:
+            return body if _is_text(body) else None
+        body = found
     return body
 
 
+def _decoded(data: bytes, content_type: str) -> str:
+    """Text in the charset of the header, else of the markup, else UTF-8."""
+    named = re.search(r"charset\s*=\s*[\"']?([\w.:-]+)", content_type, re.I)
+    declared = re.search(rb"<(?:meta\b[^>]*?\bcharset|\?xml\b[^>]*?\bencoding)\s*=\s*[\"']?\s*([\w.:-]+)", data, re.I)
+    for charset in (named and named[1], declared and declared[1].decode("ascii", "replace")):
+        if charset:
+            try:
+                return data.decode(charset, "replace")
+            except (LookupError, ValueError):
+                continue
+    return data.decode("utf-8", "replace")
+
+
 def _derived(kind: str, source: Fields, content_type: str, block: str) -> dict[str, object]:
     data, refers_to = block.encode(), _value(source, "WARC-Record-ID") or ""
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {refers_to}')}>"
@@ -110,14 +141,10 @@ def derivatives(record: bytes | None) -> list[dict[str, object]]:
     status, headers = read_fields(http)
     content_type = _value(headers, "content-type")
     content_type = "text/html" if content_type is None else content_type
-    charset = re.search(r"charset\s*=\s*\"?([\w-]+)", content_type)
     text = None
     if content_type.lower().startswith(("text/", "application/xhtml")):
         data = _payload(headers, body)
-        try:
-            text = data.decode(charset[1] if charset else "utf-8", "replace")
-        except LookupError:
-            text = data.decode("utf-8", "replace")
+        text = None if data is None else _decoded(data, content_type)
     is_page = text is not None and "html" in content_type.lower()
     title = TITLE.search(text) if is_page else None
     links = [html.unescape("".join(m)) for m in LINK.findall(text)] if is_page else []
@@ -139,7 +166,7 @@ def derive(responses: DataFrame, key: str, record: str = "record") -> DataFrame:
     """Derived records of every archived record in the binary column ``record``, with its ``key``.
 
     Each row is one whole record: header, empty line, block. Nulls, records of another type and data
-    that isn't a record give no rows; an empty body gives an empty conversion. Repeated rows give
+    that isn't a record give no rows; an empty body gives an empty conversion, and one that can't be decoded none. Repeated rows give
     repeated records with equal ids. ``key`` is a long column.
     """
 
