@@ -46,6 +46,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_once(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``df`` as Parquet folder ``path``, unless an earlier attempt has finished it.
+
+    Rows go to a hidden folder beside ``path`` that takes its name when complete, so readers never see a part
+    of them and nothing is overwritten. The hidden folder of an attempt that was cut off stays, unread. The
+    file system must rename folders at once, and only one writer may be at work.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    target, attempt = as_path(path), f"{parent}/.{name}-{uuid.uuid4().hex[:12]}"
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    df.write.partitionBy(*partition_by).parquet(attempt)
+    if not files.rename(as_path(attempt), target):
+        raise OSError(f"{attempt} could not be renamed to {path}")
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Rows of a table folder, none if it does not exist yet. Any other error is raised."""
     try:

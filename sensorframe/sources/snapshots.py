@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -211,6 +211,46 @@ def compare_snapshots(
     )
 
 
+def copy_store(spark: SparkSession, root: str, target: str, keep: Column, max_records_per_file: int = 2000) -> DataFrame:
+    """Copy every version of a store to the new store ``target``, with the subjects for which ``keep`` holds alone.
+
+    Version numbers, times and folders shared between versions stay as they are; row counts follow the rows. The
+    manifest is written last, so an unfinished copy holds no version. Returns ``version``, ``removed`` and ``remaining``.
+    """
+    manifest = read_manifest(spark, root)
+    numbers = [r.version for r in manifest.select("version").collect()]
+    committed, target = F.col("v").isin(numbers), target.rstrip("/")
+    by_version = StructField("v", LongType())
+    rows = spark.read.schema(StructType([*DATASET.fields, by_version])).parquet(f"{root.rstrip('/')}/data")
+    (
+        rows.where(committed & keep)
+        .hint("rebalance", F.col("v"), F.col("subject"))
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("v", "subject")
+        .parquet(f"{target}/data")
+    )
+    subjects = spark.read.schema(StructType([*SUBJECT_COUNTS.fields, by_version])).parquet(f"{root.rstrip('/')}/subjects")
+    subjects = subjects.where(committed)
+    subjects.where(keep).write.mode("errorifexists").partitionBy("v").parquet(f"{target}/subjects")
+    # A version without rows, or without rows of its own, still needs its folders.
+    left = subjects.where(keep).select("v", "stored_in").distinct().collect()
+    for number in set(numbers) - {r.stored_in for r in left}:
+        spark.createDataFrame([], DATASET).write.partitionBy("subject").parquet(data_path(target, number))
+    for number in set(numbers) - {r.v for r in left}:
+        spark.createDataFrame([], SUBJECT_COUNTS).write.parquet(subjects_path(target, number))
+    windows = F.col("n_windows")
+    sums = subjects.groupBy(F.col("v").alias("version")).agg(
+        F.sum(F.when(keep, 0).otherwise(windows)).alias("removed"), F.sum(F.when(keep, windows).otherwise(0)).alias("remaining")
+    )
+    counted = manifest.join(sums, "version", "left").fillna(0, ["removed", "remaining"])
+    path = F.concat(F.lit(f"{target}/data/v="), F.col("version").cast("string"))
+    counted.withColumns({"path": path, "n_rows": F.col("remaining"), "v": F.col("version")}).select(*MANIFEST.names, "v").write.mode(
+        "errorifexists"
+    ).partitionBy("v").parquet(_manifest_dir(target))
+    return counted.select("version", "removed", "remaining")
+
+
 def read_subject_counts(spark: SparkSession, root: str, version: int | str = "latest") -> DataFrame:
     entry = resolve_version(spark, root, version).collect()[0]
     return spark.read.schema(SUBJECT_COUNTS).parquet(subjects_path(root, int(entry.version)))

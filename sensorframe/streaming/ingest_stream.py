@@ -11,8 +11,8 @@ all three (as one union of tagged rows) and, for every micro-batch:
 3. runs the batch ingest rule on those recordings over the raw rows landed so
    far, and appends the newly accepted recordings' samples to the samples table that the batch ingest writes too.
 
-All writes overwrite the epoch's own folder, so a micro-batch replayed after
-a failure or restart produces the same files again: no loss, no duplicates.
+Every write gives the epoch a folder of its own that appears when complete and is written once, so a micro-batch
+replayed after a failure or restart only adds what is still missing: no loss, no duplicates.
 The query's checkpoint records which landed files were consumed. When the input ends, :meth:`IngestStream.finish`
 reports the recordings that are still incomplete.
 """
@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from sensorframe.operators import ingest as ing
 from sensorframe.schemas import ACC_SAMPLES, PPG_SAMPLES, RECORDING_KEY, REJECTS, SAMPLES, SENSOR_FILES
-from sensorframe.session import read_if_exists, stored
+from sensorframe.session import read_if_exists, stored, write_once
 from sensorframe.sources.listing import DEFAULT_CLASSES
 
 BUCKETS = 64
@@ -118,10 +118,8 @@ class IngestStream:
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = self.spark
         listed = F.col("tbl") == "files"
-        batch.filter(listed).write.mode("overwrite").parquet(f"{self.state}/files/epoch={epoch}")
-        batch.filter(~listed).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.state}/raw/epoch={epoch}"
-        )
+        write_once(batch.filter(listed), f"{self.state}/files/epoch={epoch}")
+        write_once(batch.filter(~listed).withColumn("bucket", _bucket()), f"{self.state}/raw/epoch={epoch}", "bucket")
         listing, raw = self._landed(epoch)
         new = F.col("epoch") == epoch
         touched = listing.filter(new).select("file_id").unionByName(raw.filter(new).select("file_id")).distinct()
@@ -136,9 +134,13 @@ class IngestStream:
         _, acc, ppg = _split(rows.select(*RAW.names))
         status = stored(ing.recording_status(todo, acc, ppg), "recordings")
         samples = ing.accepted_samples(status, todo, acc, ppg, self.classes)
-        samples.write.mode("overwrite").parquet(f"{self.out}/samples/load=epoch-{epoch}")
+        write_once(samples, f"{self.out}/samples/load=epoch-{epoch}")
+        self.accepted(spark.read.schema(SAMPLES).parquet(f"{self.out}/samples/load=epoch-{epoch}"), epoch)
         accepted = status.filter(F.col("reason").isNull()).select(*RECORDING_KEY)
-        accepted.write.mode("overwrite").parquet(f"{self.state}/done/epoch={epoch}")
+        write_once(accepted, f"{self.state}/done/epoch={epoch}")
+
+    def accepted(self, samples: DataFrame, epoch: int) -> None:
+        """Called with the stored samples of the recordings that an epoch accepted; again if the epoch is replayed."""
 
     def start(self, checkpoint: str, available_now: bool = True):
         stream = _tagged(self.spark, self.landing)
@@ -153,12 +155,12 @@ class IngestStream:
         return read_if_exists(self.spark, f"{self.out}/samples", SAMPLES).select(*SAMPLES.names)
 
     def finish(self) -> DataFrame:
-        """Report recordings that have a file and were never accepted, with the reason, once the input has ended."""
+        """Report recordings that have a file and were never accepted, with the reason. The input ends once, so the report is written once."""
         listing, raw = self._landed()
         rec = ing.recording_files(_split(listing)[0], self.classes)
         done = read_if_exists(self.spark, f"{self.state}/done", DONE)
         rec = rec.join(done, RECORDING_KEY, "left_anti")
         _, acc, ppg = _split(raw.select(*RAW.names))
         rejects = ing.rejected_recordings(ing.recording_status(rec, acc, ppg))
-        rejects.write.mode("overwrite").parquet(f"{self.out}/rejects")
+        write_once(rejects, f"{self.out}/rejects")
         return self.spark.read.schema(REJECTS).parquet(f"{self.out}/rejects")
