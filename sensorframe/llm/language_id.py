@@ -22,8 +22,11 @@ from sensorframe.llm import tables
 SAMPLE = 16_000
 #: Characters of a document taken into a sample at most; a longer one gives an excerpt.
 EXCERPT = 4_000
-#: Texts are parsed side by side, in rows of this many letters; a phrase also ends with its row.
+#: Texts are parsed side by side, in rows of this many letters.
 ROW = 512
+#: Letters parsed before a row, to find where the row's first phrase starts. Longest phrases from two
+#: different starts soon end at the same letter, and are equal from there on.
+LEAD = 64
 SPACE = 0
 #: Letters parsed at a time, which bounds a task's memory.
 SIDE_BY_SIDE = 1 << 22
@@ -145,21 +148,23 @@ def _parser(samples: dict[str, str]) -> Parser:
 def _bits(texts: list[np.ndarray], parser: Parser) -> np.ndarray:
     """Bits of each text in each language, parsing all rows of all texts side by side."""
     found = np.zeros((len(texts), len(parser.starts)))
-    spans = [(i, min(ROW, len(t) - k)) for i, t in enumerate(texts) for k in range(0, len(t), ROW)]
+    spans = [(i, min(ROW, len(t) - k), min(LEAD, k)) for i, t in enumerate(texts) for k in range(0, len(t), ROW)]
     if not spans:
         return found
-    owner, size = np.array(spans).T
-    letters, first = np.concatenate(texts), np.cumsum(size) - size
+    owner, size, lead = np.array(spans).T
+    letters, first = np.concatenate(texts), np.cumsum(size) - size - lead
+    size = size + lead
     order = np.argsort(-size, kind="stable")
-    owner, size, first = owner[order], size[order], first[order]
+    owner, size, first, lead = owner[order], size[order], first[order], lead[order]
     state = np.repeat(parser.starts[None, :].astype(np.int32), len(size), 0)
-    bits = np.zeros(state.shape, np.float32) + parser.price[SPACE]
+    # The last phrase of a text ends with it, and is counted in the text's first row.
+    bits = np.where(lead[:, None] == 0, parser.price[SPACE], np.float32(0))
     for k in range(size[0]):
         n = np.searchsorted(-size, -k)  # rows with more than k letters come first
         letter = letters[first[:n] + k]
         at = parser.base[state[:n]] + letter[:, None]
         over = parser.owner[at] != state[:n]
-        bits[:n] += over * parser.price[letter]
+        bits[:n] += (over & (k >= lead[:n, None]) if k < LEAD else over) * parser.price[letter]
         state[:n] = np.where(over, parser.restart[letter], parser.target[at])
     np.add.at(found, owner, bits)
     return found
@@ -194,13 +199,14 @@ def identify(text: Column, samples: dict[str, str]) -> Column:
     if not samples:
         return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
     spark = SparkSession.getActiveSession()
-    shared = spark.sparkContext.broadcast(_parser(samples))
+    # A plain tuple, as workers may lack this package and unpickle broadcasts without it.
+    shared = spark.sparkContext.broadcast(tuple(_parser(samples)))
 
     langs = np.array(list(samples), object)
 
     @F.pandas_udf("struct<lang: string, score: double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        parser = shared.value
+        parser = Parser(*shared.value)
         bits, some, part, size = [], [], [], 0
         for i, text in enumerate(texts):
             part.append(_symbols(text, parser.symbols))

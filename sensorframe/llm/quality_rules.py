@@ -17,7 +17,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 #: A document is rejected when failing lines hold more than this share of its words.
 MAX_LOST = 0.5
-#: Phrases of page furniture; a short line that holds one is boilerplate.
+#: English phrases of page furniture; a short line that holds one is boilerplate. Other languages' are a parameter.
 BOILERPLATE = (
     "all rights reserved",
     "cookie policy",
@@ -29,22 +29,32 @@ BOILERPLATE = (
     "click here to",
 )
 BOILERPLATE_MAX_WORDS = 30
+#: Marks that stand between the items of a menu, a path of pages or a list of links.
+SEPARATORS = "|»›•▸▶→"
+#: Beginnings of web addresses. A line that is mostly addresses is navigation.
+ADDRESS = "https?://|www[.]"
+#: A copyright mark with its year, in any language.
+COPYRIGHT = "(?:©|[(][cC][)]) ?(?:19|20)[0-9]{2}"
 #: No line fails in a text without any of these marks and phrases, so its lines aren't judged singly.
-SUSPECT = r"[!?#*$%&<>]{2}|[|»•›]"
+SUSPECT = f"[!?#*$%&<>]{{2}}|[{SEPARATORS}]|{ADDRESS}|{COPYRIGHT}"
 
 
-def line_passes(line: Column) -> Column:
+def line_passes(line: Column, phrases: tuple[str, ...] = BOILERPLATE) -> Column:
     """Whether a line reads like prose.
 
     It fails on punctuation (repeated exclamation marks or symbols glued to a large part of its
-    words), on navigation (link separators between short items) and on boilerplate phrases.
+    words), on navigation (separators between short items, or web addresses that make up half of the line) and, if it
+    is short, on boilerplate (a copyright mark with its year, or one of the lower-case ``phrases``).
     A line without a word passes: it costs nothing and keeps paragraphs apart.
     """
     words = F.regexp_count(line, F.lit(tables.WORD))
     shouting = F.regexp_count(line, F.lit("[!?]{2,}")) * 4 > words
-    symbols = F.regexp_count(line, F.lit(r"[#*$%&<>]{2,}|[|»•›]")) * 5 > words
-    furniture = (words <= BOILERPLATE_MAX_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return (words == 0) | ~(shouting | symbols | furniture)
+    symbols = F.regexp_count(line, F.lit(f"[#*$%&<>]{{2,}}|[{SEPARATORS}]")) * 5 > words
+    addresses = F.regexp_count(line, F.lit(ADDRESS)) * 2 >= words
+    furniture = line.rlike(COPYRIGHT)
+    for phrase in phrases:
+        furniture |= F.lower(line).contains(phrase)
+    return (words == 0) | ~(shouting | symbols | addresses | ((words <= BOILERPLATE_MAX_WORDS) & furniture))
 
 
 def _repeated_words(sorted_windows: Column) -> Column:
@@ -64,7 +74,7 @@ def _repeated_words(sorted_windows: Column) -> Column:
     return F.coalesce(covered, F.lit(0))
 
 
-def judge(docs: DataFrame, text: str = "text") -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", phrases: tuple[str, ...] = BOILERPLATE) -> DataFrame:
     """Every row of ``docs`` as a struct ``row``, with its figures, verdict and cleaned text beside it.
 
     A null text counts as an empty one, has no words and so fails. Columns of ``docs`` stay inside
@@ -73,9 +83,9 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(f"row.{text}"), F.lit(""))
     words, hashes, pairs = F.col("words"), F.col("hashes"), F.col("pairs")
     suspect = whole.rlike(SUSPECT)
-    for phrase in BOILERPLATE:
+    for phrase in phrases:
         suspect |= F.lower(whole).contains(phrase)
-    kept_lines = F.array_join(F.filter("lines", line_passes), "\n")
+    kept_lines = F.array_join(F.filter("lines", lambda line: line_passes(line, phrases)), "\n")
     n_symbols = F.length(F.regexp_replace(whole, "[^#*$%&|<>]+", ""))
     split = docs.select(F.struct("*").alias("row")).select(
         "row",
@@ -131,12 +141,12 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough)
 
 
-def clean(docs: DataFrame, text: str = "text") -> DataFrame:
+def clean(docs: DataFrame, text: str = "text", phrases: tuple[str, ...] = BOILERPLATE) -> DataFrame:
     """The documents that pass, with their failing lines removed and all other columns as they were."""
     # A filter on ``kept`` alone would be pushed below the steps that compute it, which copies each
     # step into the next. The row number is always positive, and keeps the filter in its place.
     in_place = F.col("kept") & (F.monotonically_increasing_id() >= 0)
-    judged = judge(docs, text).withColumn("passes", in_place).where("passes")
+    judged = judge(docs, text, phrases).withColumn("passes", in_place).where("passes")
     return judged.select(
         *[F.col("clean_text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
     )

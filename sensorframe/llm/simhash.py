@@ -30,6 +30,8 @@ SEGMENTS = ((0, 21), (21, 21), (42, 22))
 GENERATOR = 0b110001110101
 #: Fingerprints that may share a key before they are compared through common neighbours instead.
 CROWD = 16
+#: A fingerprint that more than one in so many rows have gets its group without a shuffle. There are fewer than this.
+OFTEN = 1000
 
 
 def _fingerprint(text: str | None) -> int:
@@ -147,12 +149,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     printed = tables.stored(
         docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text)).alias("fingerprint")), "fingerprints"
     )
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
     roots = connected_components(_links(distinct))
-    labelled = distinct.join(roots, distinct.id == roots.node, "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+    labelled = tables.stored(
+        distinct.join(roots, distinct.id == roots.node, "left").select(
+            "fingerprint", F.coalesce("component", "id").alias("component_id"), "n"
+        ),
+        "groups",
     )
-    return printed.join(labelled, "fingerprint").select(
+    often = F.broadcast(labelled.where(F.col("n") * OFTEN > printed.count()))
+    seldom = printed.join(often, "fingerprint", "left_anti").join(labelled, "fingerprint")
+    return printed.join(often, "fingerprint").unionByName(seldom).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 

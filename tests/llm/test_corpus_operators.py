@@ -41,7 +41,9 @@ def _docs(spark, texts, **columns):
 ODD = [None, "", "   ", "\n\n", "one", "é 🙂 ▁ \x00 x", "word " * 3000, "word " * 3000]
 
 
-def test_simhash_components_equal_brute_force(spark):
+@pytest.mark.parametrize("often", [1000, 4])  # with 4, only the largest groups count as frequent
+def test_simhash_components_equal_brute_force(spark, monkeypatch, often):
+    monkeypatch.setattr(simhash, "OFTEN", often)
     rng = random.Random(1)
     base = _words(rng, 400)
     texts = [*ODD]
@@ -215,6 +217,24 @@ def test_quality_figures_equal_brute_force(spark):
     assert texts[len(ODD) + 1] in {r.text for r in kept}
 
 
+def test_failing_lines_are_cut_and_heavy_losses_rejected(spark):
+    prose = "The river rose after two days of rain, and the lower road stayed closed until noon."
+    prose_too = "See https://example.org/map for the closed roads & bridges (in 2021), or ask at the town hall!"
+    bad = [
+        "Home » News » Weather",
+        "https://example.org/a www.example.org/b",
+        "© 2021 Example Verlag",
+        "WIN!!! NOW!!! free",
+        "### $$$ deal",
+        "Read our Privacy Policy",
+        "Alle Rechte vorbehalten",
+    ]
+    texts = ["\n".join([prose, line, "", prose_too]) for line in bad] + ["\n".join([bad[0]] * 3 + [f"{i} » {i}" for i in range(9)])]
+    phrases = (*quality_rules.BOILERPLATE, "alle rechte vorbehalten")
+    kept = {r.doc_id: r.text for r in quality_rules.clean(_docs(spark, texts), phrases=phrases).collect()}
+    assert kept == {i: f"{prose}\n\n{prose_too}" for i in range(len(bad))}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(7)
     letters = {"xx": "abcdefgh", "yy": "klmnopqr"}
