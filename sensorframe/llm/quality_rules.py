@@ -36,7 +36,8 @@ ADDRESS = "https?://|www[.]"
 #: A copyright mark with its year, in any language.
 COPYRIGHT = "(?:©|[(][cC][)]) ?(?:19|20)[0-9]{2}"
 #: No line fails in a text without any of these marks and phrases, so its lines aren't judged singly.
-SUSPECT = f"[!?#*$%&<>]{{2}}|[{SEPARATORS}]|{ADDRESS}|{COPYRIGHT}"
+SUSPECT = f"[!?#*$%&<>]{{2}}|[{SEPARATORS}©]"
+SUSPECT_PARTS = ("://", "www.", "(c)")
 
 
 def line_passes(line: Column, phrases: tuple[str, ...] = BOILERPLATE) -> Column:
@@ -83,7 +84,7 @@ def judge(docs: DataFrame, text: str = "text", phrases: tuple[str, ...] = BOILER
     whole = F.coalesce(F.col(f"row.{text}"), F.lit(""))
     words, hashes, pairs = F.col("words"), F.col("hashes"), F.col("pairs")
     suspect = whole.rlike(SUSPECT)
-    for phrase in phrases:
+    for phrase in (*SUSPECT_PARTS, *phrases):
         suspect |= F.lower(whole).contains(phrase)
     kept_lines = F.array_join(F.filter("lines", lambda line: line_passes(line, phrases)), "\n")
     n_symbols = F.length(F.regexp_replace(whole, "[^#*$%&|<>]+", ""))
