@@ -54,6 +54,10 @@ SUBJECT_COUNTS = StructType(
 )
 
 
+#: Normalised values hardly repeat, so a dictionary of them only costs room.
+COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
+
 def _manifest_dir(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
@@ -82,6 +86,7 @@ def write_snapshot(
     classes: Sequence[str],
     max_records_per_file: int = 2000,
     carried: DataFrame | None = None,
+    by_subject: bool = False,
 ) -> int:
     """Store ``rows`` as the next version and return its number.
 
@@ -91,7 +96,8 @@ def write_snapshot(
     Rows are written partitioned by ``subject`` (so split reads prune whole
     folders), then the per-subject counts, then the manifest row. Rows are
     brought together by subject first, and a large subject is spread over
-    several tasks, so the number of files follows the data. Files hold
+    several tasks, so the number of files follows the data. ``by_subject`` says that they already
+    are, like the rows of a stored version, and saves that shuffle. Files hold
     at most ``max_records_per_file`` windows (about 80 MB at W = 1200).
     """
     spark = rows.sparkSession
@@ -99,10 +105,11 @@ def write_snapshot(
     last = manifest.agg(F.max("version").alias("v"), F.max("created_at").alias("t")).collect()[0]
     version = 0 if last.v is None else int(last.v) + 1
     path = data_path(root, version)
+    rows = rows.select(*DATASET_COLUMNS)
     (
-        rows.select(*DATASET_COLUMNS)
-        .hint("rebalance", F.col("subject"))
+        (rows if by_subject else rows.hint("rebalance", F.col("subject")))
         .write.mode("errorifexists")
+        .options(**COMPACT)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("subject")
         .parquet(path)
@@ -226,6 +233,7 @@ def copy_store(spark: SparkSession, root: str, target: str, keep: Column, max_re
         rows.where(committed & keep)
         .hint("rebalance", F.col("v"), F.col("subject"))
         .write.mode("errorifexists")
+        .options(**COMPACT)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("v", "subject")
         .parquet(f"{target}/data")
