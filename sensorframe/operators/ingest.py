@@ -122,19 +122,45 @@ def select_channels(readings: DataFrame) -> DataFrame:
     return acc.unionByName(ppg)
 
 
+#: Samples of a subject that one task brings together, about 900 windows.
+TOGETHER = 1 << 19
+
+
 def fused_rows(
-    rec_files: DataFrame, acc: DataFrame, ppg: DataFrame
+    rec_files: DataFrame, acc: DataFrame, ppg: DataFrame, blocks: Column | None = None
 ) -> DataFrame:
     """Deduplicate and align both sensors by ``(recording, idx)`` in one shuffle.
 
     Returns ``subject, activity, record, idx, acc_x, acc_y, acc_z, ppg, has_acc,
     has_ppg`` for every position landed in either sensor. Repeated landed rows
     are identical copies, so ``max`` picks their common value and keeps NaN.
+
+    ``blocks`` lists the parts of a recording that need position ``idx``. Each gets a row of its own, with the part's
+    number in ``block``, and a part's rows lie together, so that grouping within it needs no further shuffle. So do a
+    subject's parts, in ``places`` (a column of ``rec_files``) groups.
     """
-    files = _keyed_files(rec_files)
+    rows = _landed_rows(rec_files, acc, ppg)
+    part = []
+    if blocks is not None:
+        part = ["block", "place"]
+        rows = rows.withColumn("block", F.explode(blocks))
+        place = F.pmod(F.xxhash64("activity", "record", "block"), F.col("places"))
+        rows = rows.withColumn("place", place).drop("places").repartition("subject", "place")
+    return rows.groupBy(*RECORDING_KEY, *part, "idx").agg(
+        *[F.max(c).alias(c) for c in (*ACC_CHANNELS, "ppg")],
+        F.max("is_acc").alias("has_acc"),
+        F.max("is_ppg").alias("has_ppg"),
+    )
+
+
+def _landed_rows(rec_files: DataFrame, acc: DataFrame, ppg: DataFrame) -> DataFrame:
+    """Landed rows of both sensors, keyed by recording and ``idx``, with NULL for the other sensor's channels.
+    """
+    carried = [*RECORDING_KEY, *(c for c in rec_files.columns if c == "places")]
+    files = rec_files.select("file_id", "sensor", *carried)
     null = F.lit(None).cast("double")
     acc_rows = acc.join(files.filter(F.col("sensor") == "acc"), "file_id").select(
-        *RECORDING_KEY,
+        *carried,
         F.col("row_no").alias("idx"),
         *[nan_if_null(c).alias(c) for c in ACC_CHANNELS],
         null.alias("ppg"),
@@ -142,22 +168,14 @@ def fused_rows(
         F.lit(False).alias("is_ppg"),
     )
     ppg_rows = ppg.join(files.filter(F.col("sensor") == "ppg"), "file_id").select(
-        *RECORDING_KEY,
+        *carried,
         F.col("row_no").alias("idx"),
         *[null.alias(c) for c in ACC_CHANNELS],
         nan_if_null("ppg").alias("ppg"),
         F.lit(False).alias("is_acc"),
         F.lit(True).alias("is_ppg"),
     )
-    return (
-        acc_rows.unionByName(ppg_rows)
-        .groupBy(*RECORDING_KEY, "idx")
-        .agg(
-            *[F.max(c).alias(c) for c in (*ACC_CHANNELS, "ppg")],
-            F.max("is_acc").alias("has_acc"),
-            F.max("is_ppg").alias("has_ppg"),
-        )
-    )
+    return acc_rows.unionByName(ppg_rows)
 
 
 def fuse_sensors(rec_files: DataFrame, acc: DataFrame, ppg: DataFrame) -> DataFrame:
@@ -249,11 +267,15 @@ def accepted_samples(
     acc: DataFrame,
     ppg: DataFrame,
     classes: Sequence[str] = DEFAULT_CLASSES,
+    blocks: Column | None = None,
 ) -> DataFrame:
-    """One row per accepted recording and idx; the samples are shuffled once."""
+    """One row per accepted recording and idx (and block, see :func:`fused_rows`); the samples are shuffled once."""
     accepted = status.filter(F.col("reason").isNull()).select(*RECORDING_KEY)
     files = rec_files.join(accepted, RECORDING_KEY, "left_semi")
-    return fused_rows(files, acc, ppg).select(
+    if blocks is not None:
+        places = F.ceil(F.sum("acc_rows") / TOGETHER).alias("places")
+        files = files.join(status.filter(F.col("reason").isNull()).groupBy("subject").agg(places), "subject")
+    return fused_rows(files, acc, ppg, blocks).select(
         "subject",
         "activity",
         encode_labels_column(classes).alias("label"),
@@ -261,6 +283,7 @@ def accepted_samples(
         "idx",
         *ACC_CHANNELS,
         "ppg",
+        *([] if blocks is None else ["block", "place"]),
     )
 
 

@@ -6,9 +6,9 @@ Window ``k`` of a recording covers samples ``[kS, kS + W)`` with stride
 never mix recordings and are never padded.
 
 Each sample is sent to the (at most ``ceil(W / S)``) windows that contain it
-and one ``groupBy`` on the window key assembles them, so the shuffle moves
-``W / S`` copies of the samples and no group is larger than ``W`` rows,
-however long or skewed a recording is.
+and one ``groupBy`` on the window key assembles them, so no group is larger than ``W`` rows,
+however long or skewed a recording is. Samples that were brought together by blocks of
+windows (:func:`window_blocks`) aren't shuffled again for that.
 """
 
 from __future__ import annotations
@@ -41,6 +41,24 @@ def window_count_column(n: Column, window: int, overlap: int) -> Column:
     return F.when(n >= window, _floor_div(n - window, s) + 1).otherwise(F.lit(0)).cast("long")
 
 
+#: Neighbouring windows that are cut from the same samples by one task.
+BLOCK = 32
+
+
+def _containing(idx: Column, window: int, s: int) -> tuple[Column, Column]:
+    """First and last window that sample ``idx`` can be in; none if the last comes before the first."""
+    return F.greatest(F.lit(0).cast("long"), -_floor_div(window - 1 - idx, s)), _floor_div(idx, s)
+
+
+def _listed(lo: Column, hi: Column, each: int = 1) -> Column:
+    return F.when(lo <= hi, F.sequence(_floor_div(lo, each), _floor_div(hi, each))).otherwise(F.array().cast("array<long>"))
+
+
+def window_blocks(idx: Column, window: int, overlap: int) -> Column:
+    """The blocks of :data:`BLOCK` windows that need sample ``idx``: one for most samples, more at a block's edges."""
+    return _listed(*_containing(idx, window, stride(window, overlap)), BLOCK)
+
+
 def sliding_windows(
     samples: DataFrame,
     window: int = DEFAULT_WINDOW,
@@ -48,20 +66,17 @@ def sliding_windows(
     key: tuple[str, ...] = (*RECORDING_KEY, "label"),
     channels: tuple[str, ...] = tuple(CHANNELS),
 ) -> DataFrame:
-    """One row per full window: the key, ``window_idx`` and one array per channel."""
-    s = stride(window, overlap)
-    idx = F.col("idx")
-    hi = _floor_div(idx, s)
-    lo = F.greatest(F.lit(0).cast("long"), -_floor_div(window - 1 - idx, s))
-    member = samples.select(
-        *key,
-        idx,
-        *channels,
-        F.explode(
-            F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))
-        ).alias("window_idx"),
-    )
-    grouped = member.groupBy(*key, "window_idx").agg(
+    """One row per full window: the key, ``window_idx`` and one array per channel.
+
+    If ``samples`` have a column ``block``, they hold a row for each of their :func:`window_blocks`, and each block lies
+    together in its ``place``.
+    """
+    lo, hi = _containing(F.col("idx"), window, stride(window, overlap))
+    block = [c for c in ("block", "place") if c in samples.columns]
+    if block:
+        lo, hi = F.greatest(lo, F.col("block") * BLOCK), F.least(hi, F.col("block") * BLOCK + BLOCK - 1)
+    member = samples.select(*key, *block, "idx", *channels, F.explode(_listed(lo, hi)).alias("window_idx"))
+    grouped = member.groupBy(*key, *block, "window_idx").agg(
         F.sort_array(F.collect_list(F.struct("idx", *channels))).alias("s")
     )
     full = grouped.filter(F.size("s") == window)

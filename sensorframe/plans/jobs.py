@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.operators import dataset as ds
@@ -113,13 +113,16 @@ def recording_status(
     return stored(status, "recordings")
 
 
-def _samples_of(spark: SparkSession, tables_dir: str, status: DataFrame, classes: Sequence[str] = DEFAULT_CLASSES) -> DataFrame:
+def _samples_of(
+    spark: SparkSession, tables_dir: str, status: DataFrame, classes: Sequence[str] = DEFAULT_CLASSES, blocks: Column | None = None
+) -> DataFrame:
     return ing.accepted_samples(
         status,
         _rec_files(spark, tables_dir, classes),
         tables.acc_samples(spark, tables_dir),
         tables.ppg_samples(spark, tables_dir),
         classes,
+        blocks,
     )
 
 
@@ -222,7 +225,9 @@ def _windows_from(s: DataFrame, window: int, overlap: int) -> DataFrame:
 def sliding_windows(
     spark: SparkSession, tables_dir: str, window: int = W, overlap: int = OVERLAP
 ) -> DataFrame:
-    return _windows_from(samples(spark, tables_dir), window, overlap)
+    status = recording_status(spark, tables_dir)
+    s = _samples_of(spark, tables_dir, status, blocks=win.window_blocks(F.col("idx"), window, overlap))
+    return _windows_from(s, window, overlap)
 
 
 def repair_nan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,12 +360,13 @@ def stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keys_of(win.length_windows(lengths(spark, tables_dir)))
 
 
-def dataset_rows(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+def dataset_rows(spark: SparkSession, tables_dir: str, window: int = W, overlap: int = OVERLAP, **params) -> DataFrame:
     """The rows ``preprocess_dataset`` stores, as a plan over the landed tables."""
     classes = params.pop("classes", DEFAULT_CLASSES)
     status = recording_status(spark, tables_dir, classes)
     known = ing.accepted_lengths(status, classes)
-    return build_dataset(_samples_of(spark, tables_dir, status, classes), known=known, **params)
+    s = _samples_of(spark, tables_dir, status, classes, win.window_blocks(F.col("idx"), window, overlap))
+    return build_dataset(s, window, overlap, known=known, **params)
 
 
 def balance_summary(
@@ -413,10 +419,10 @@ def preprocess(
     """
     win.stride(window, overlap)
     rows = dataset_rows(
-        spark, tables_dir, window=window, overlap=overlap, classes=classes, train=train, validation=validation
+        spark, tables_dir, window, overlap, classes=classes, train=train, validation=validation
     )
     store = store or fresh_dir(spark, "dataset")
-    version = snapshots.write_snapshot(rows, store, window, overlap, classes)
+    version = snapshots.write_snapshot(rows, store, window, overlap, classes, by_subject=True)
     if table_name:
         snapshots.register_table(spark, table_name, store, version)
     return store, version

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.operators import ingest as ing
+from sensorframe.operators import windows as win
 from sensorframe.plans import jobs
 from sensorframe.session import stored
 from sensorframe.sources import snapshots, tables
@@ -50,7 +51,7 @@ def rows_as_of(
     if subjects is not None:
         rec = rec.join(subjects, "subject", "left_semi")
     status = stored(ing.recording_status(rec, acc, ppg), "recordings")
-    samples = ing.accepted_samples(status, rec, acc, ppg, classes)
+    samples = ing.accepted_samples(status, rec, acc, ppg, classes, win.window_blocks(F.col("idx"), window, overlap))
     return jobs.build_dataset(samples, window, overlap, train, validation, ing.accepted_lengths(status, classes))
 
 
@@ -65,7 +66,7 @@ def build_version_at(
 ) -> int:
     """Store the dataset of the input as it stood at ``cutoff`` as a new version."""
     rows = rows_as_of(spark, tables_dir, cutoff, window, overlap, classes)
-    return snapshots.write_snapshot(rows, store, window, overlap, classes)
+    return snapshots.write_snapshot(rows, store, window, overlap, classes, by_subject=True)
 
 
 def affected_subjects(
@@ -100,4 +101,4 @@ def upsert_recording_windows(
     affected = stored(affected_subjects(spark, tables_dir, cutoff, classes), "affected")
     carried = snapshots.read_subject_counts(spark, store, int(latest.version)).join(affected, "subject", "left_anti")
     rows = rows_as_of(spark, tables_dir, None, window, overlap, classes, train, validation, affected)
-    return snapshots.write_snapshot(rows, store, window, overlap, classes, carried=carried)
+    return snapshots.write_snapshot(rows, store, window, overlap, classes, carried=carried, by_subject=True)

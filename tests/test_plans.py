@@ -40,3 +40,9 @@ def test_samples_are_scanned_and_shuffled_once(spark):
     assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == 1
     for counted in (jobs.window_counts(spark, d), jobs.recording_census(spark, d), jobs.assign_splits(spark, d)):
         assert "acc_samples" not in _plan(counted)  # lengths are known without the signal
+
+
+def test_windows_are_cut_without_a_shuffle_of_their_own(spark):
+    plan = _plan(jobs.sliding_windows(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[-1]
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("window_idx" in line for line in moved)

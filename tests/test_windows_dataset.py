@@ -165,3 +165,12 @@ def test_neighbours_across_block_edges_match_lag_and_lead(spark):
         for r in rows.select("rec", "idx", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n")).collect()
     }
     assert got == want
+
+
+def test_windows_cut_by_blocks_equal_those_cut_from_whole_recordings(spark):
+    samples = _samples(spark, [200, 131])
+    for window, overlap in ((4, 2), (7, 5), (3, -1)):
+        blocks = F.explode(win.window_blocks(F.col("idx"), window, overlap)).alias("block")
+        whole = win.sliding_windows(samples, window, overlap)
+        cut = win.sliding_windows(samples.select("*", blocks), window, overlap).select(*whole.columns)
+        assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect())) and whole.count() > 2 * 32
