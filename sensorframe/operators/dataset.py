@@ -373,33 +373,35 @@ def to_wide(rows: DataFrame, window: int, keys: Sequence[str] = ("subject", "rec
     """One column per time step ``"0"`` .. ``"W-1"``, each ``[acc_x, acc_y, acc_z, ppg]``, plus ``target``.
 
     This layout is for import and export only: its ``W + 1`` columns are far
-    beyond what whole-stage code generation handles well.
+    beyond what whole-stage code generation handles well. The steps are put together once for each row,
+    so every column is a short expression.
     """
-    steps = [
-        F.array(*[F.get(F.col(c), i) for c in CHANNELS]).alias(str(i)) for i in range(window)
-    ]
-    return rows.select(*keys, *steps, F.col("label").cast("double").alias("target"))
-
-
-def _element(i: int):
-    return lambda step: F.get(step, i)
+    steps = F.transform(F.sequence(F.lit(0), F.lit(window - 1)), lambda i: F.array(*[F.get(F.col(c), i) for c in CHANNELS]))
+    return rows.select(*keys, steps.alias("_steps"), F.col("label").cast("double").alias("target")).selectExpr(
+        *keys, *[f"get(_steps, {i}) AS `{i}`" for i in range(window)], "target"
+    )
 
 
 def from_wide(wide: DataFrame, keys: Sequence[str] = ("subject", "record", "window_idx", "copy")) -> DataFrame:
-    """Rebuild the four arrays from step columns taken in numeric name order."""
-    steps = sorted((c for c in wide.columns if c.isdigit()), key=int)
-    stacked = F.array(*[F.col(f"`{c}`") for c in steps])
+    """Rebuild the four arrays from step columns taken in numeric name order.
+
+    Each step column is named once, inside a function over arrays: Spark evaluates that as it is. As an expression of
+    its own, an array of so many columns would become more code than Spark's driver can compile.
+    """
+    names = sorted((c for c in wide.columns if c.isdigit()), key=int)
+    steps = F.expr(f"array({', '.join(f'`{c}`' for c in names)})")
+    channels = F.array(*[F.lit(i) for i in range(len(CHANNELS))])
     return wide.select(
         *keys,
         F.col("target").cast("int").alias("label"),
-        stacked.alias("_m"),
+        F.transform(channels, lambda i: F.transform(steps, lambda step: F.get(step, i))).alias("_channels"),
     ).select(
         "subject",
         "label",
         "record",
         "window_idx",
         "copy",
-        *[F.transform("_m", _element(i)).alias(c) for i, c in enumerate(CHANNELS)],
+        *[F.get("_channels", i).alias(c) for i, c in enumerate(CHANNELS)],
     )
 
 

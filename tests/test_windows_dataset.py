@@ -132,6 +132,17 @@ def test_wide_round_trip_takes_steps_in_numeric_order(spark):
     assert all(v != v for v in back.ppg)
 
 
+def test_wide_round_trip_of_full_length_windows(spark):
+    w = 1200
+    values = F.transform(F.sequence(F.lit(1), F.lit(w)), lambda i: (i * (F.col("id") + 1)).cast("double"))
+    keys = [F.lit(0).alias(c) for c in ("subject", "label", "record", "copy")]
+    rows = spark.range(3).select(*keys, F.col("id").cast("int").alias("window_idx"), *[values.alias(c) for c in CHANNELS])
+    back = {r.window_idx: r for r in ds.from_wide(ds.to_wide(rows, w)).collect()}
+    assert sorted(back) == [0, 1, 2]
+    for k, r in back.items():
+        assert all(r[c] == [float(i * (k + 1)) for i in range(1, w + 1)] for c in CHANNELS)
+
+
 def test_check_dataset_counts_violations(spark):
     rows = spark.createDataFrame(
         [(0, [1.0, 2.0], [1.0, 2.0], [1.0, 2.0], [1.0, float("nan")]), (None, [1.0], [1.0, 2.0], [1.0, 2.0], [1.0, 2.0])],
