@@ -71,6 +71,10 @@ def test_registered_models_are_loaded_by_name_and_version(spark, tmp_path):
     loaded = models.load_model(spark, root, "m", 1)
     assert all(np.array_equal(loaded.weights[n], a) for n, a in weights[1].items())
     assert (loaded.window, loaded.channels, loaded.num_classes) == (6, CHANNELS, 3)
+    together = models.load_models(spark, root, "m", [1, 2])
+    assert all(np.array_equal(together[v].weights[n], a) for v in (1, 2) for n, a in weights[v].items())
+    with pytest.raises(ValueError):
+        models.load_models(spark, root, "m", [1, 2, 3])
     for wanted, version in ((None, 2), (1, 1)):
         scored = {(r.subject, r.label): r for r in models.score_registered(rows, versions, root, "m", wanted).collect()}
         direct = {(r.subject, r.label): r.logits for r in mdl.score_windows(rows, weights[version], spec).collect()}
