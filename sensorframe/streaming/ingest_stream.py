@@ -31,6 +31,8 @@ from sensorframe.session import read_if_exists, stored, write_once
 from sensorframe.sources.listing import DEFAULT_CLASSES
 
 BUCKETS = 64
+#: Sample rows that one task sorts by bucket and stores.
+TOGETHER = 1 << 19
 
 RAW = StructType(
     [
@@ -93,6 +95,11 @@ def _bucket(col: str = "file_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
+def by_bucket(rows: DataFrame) -> DataFrame:
+    """``rows`` by bucket, in parts of about :data:`TOGETHER` rows, however large the landed files are."""
+    return rows.repartitionByRange(rows.count() // TOGETHER + 1, "bucket", "file_id", "row_no")
+
+
 RAW_STORED = StructType([*RAW.fields, StructField("bucket", IntegerType()), StructField("epoch", LongType())])
 FILES_STORED = StructType([*RAW.fields, StructField("epoch", LongType())])
 DONE = "subject int, activity string, record int, epoch long"
@@ -119,7 +126,7 @@ class IngestStream:
         spark = self.spark
         listed = F.col("tbl") == "files"
         write_once(batch.filter(listed), f"{self.state}/files/epoch={epoch}")
-        write_once(batch.filter(~listed).withColumn("bucket", _bucket()), f"{self.state}/raw/epoch={epoch}", "bucket")
+        write_once(by_bucket(batch.filter(~listed).withColumn("bucket", _bucket())), f"{self.state}/raw/epoch={epoch}", "bucket")
         listing, raw = self._landed(epoch)
         new = F.col("epoch") == epoch
         touched = listing.filter(new).select("file_id").unionByName(raw.filter(new).select("file_id")).distinct()

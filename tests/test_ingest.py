@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from sensorframe.operators import ingest as ing
 from sensorframe.schemas import ACC_SAMPLES, PPG_SAMPLES, SENSOR_FILES
+from sensorframe.streaming import ingest_stream
 
 T = dt.datetime(2026, 3, 1)
 ROOT = "/data/wristlab/raw"
@@ -65,3 +68,12 @@ def test_pairing_and_quality_report(spark):
     assert len(report) == 1
     r = report[0]
     assert (r.samples, r.acc_nan, r.ppg_nan, r.ppg_zero, r.acc_spikes, r.repeated_rows) == (3, 1, 0, 0, 0, 1)
+
+
+def test_landed_samples_are_stored_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ingest_stream, "TOGETHER", 1000)
+    # One large file, read by one task.
+    rows = spark.range(20_000, numPartitions=1).selectExpr("CAST(id % 3 AS INT) AS bucket", "id % 3 AS file_id", "id AS row_no")
+    parts = ingest_stream.by_bucket(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 20_000
+    assert max(r["count"] for r in parts) < 3000
