@@ -85,6 +85,11 @@ def repair_zeros(p: Column) -> Column:
 SPIKE_THRESHOLD = 5000.0
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once. Inside a lambda it would be worked out for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def despike(x: Column, threshold: float = SPIKE_THRESHOLD) -> Column:
     """Interior samples far from both neighbours become the neighbours' mean.
 
@@ -98,17 +103,15 @@ def despike(x: Column, threshold: float = SPIKE_THRESHOLD) -> Column:
     t = F.lit(float(threshold))
 
     def far(a: Column, b: Column) -> Column:
-        return ~_isnan(a) & ~_isnan(b) & (F.abs(a - b) > t)
-
-    def candidate(v: Column, i: Column) -> Column:
-        return (i >= 1) & (i <= n - 2) & far(v, F.get(x, i + 1))
+        # Hardly any pair is far apart, so the NaN tests come last.
+        return (F.abs(a - b) > t) & ~_isnan(a) & ~_isnan(b)
 
-    cands = F.filter(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: candidate(F.get(x, i), i))
+    cands = F.filter(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: far(F.get(x, i), F.get(x, i + 1)))
     start = F.struct(
         F.lit(-2).alias("i"),
         F.lit(0.0).alias("v"),
-        F.array().cast("array<int>").alias("pos"),
-        F.array().cast("array<double>").alias("val"),
+        F.lit(0).alias("done"),
+        F.array().cast("array<double>").alias("out"),
     )
 
     def step(acc: Column, i: Column) -> Column:
@@ -116,41 +119,32 @@ def despike(x: Column, threshold: float = SPIKE_THRESHOLD) -> Column:
         cur = F.get(x, i)
         hit = far(cur, left)
         value = F.when(hit, (left + F.get(x, i + 1)) / 2.0).otherwise(cur)
+        # Everything since the last replacement is taken over as it is.
+        between = F.slice(x, acc["done"] + 1, i - acc["done"])
         return F.struct(
             i.alias("i"),
             value.alias("v"),
-            F.when(hit, F.concat(acc["pos"], F.array(i))).otherwise(acc["pos"]).alias("pos"),
-            F.when(hit, F.concat(acc["val"], F.array(value))).otherwise(acc["val"]).alias("val"),
+            F.when(hit, i + 1).otherwise(acc["done"]).alias("done"),
+            F.when(hit, F.concat(acc["out"], between, F.array(value))).otherwise(acc["out"]).alias("out"),
         )
 
-    def apply(acc: Column) -> Column:
-        pos, val = acc["pos"], acc["val"]
-        replaced = F.transform(
-            x,
-            lambda v, i: F.when(
-                candidate(v, i) & F.array_contains(pos, i), F.get(val, F.array_position(pos, i) - 1)
-            ).otherwise(v),
-        )
-        return F.when(F.size(pos) == 0, x).otherwise(replaced)
+    def finish(acc: Column) -> Column:
+        return F.when(acc["done"] == 0, x).otherwise(F.concat(acc["out"], F.slice(x, acc["done"] + 1, n)))
 
     # NaN sorts above every number, so a window holding NaN always takes the
     # slow path; otherwise a value range within the threshold has no spike.
     maybe = (n >= 3) & ((F.array_max(x) - F.array_min(x)) > t)
-    return F.when(maybe, F.aggregate(cands, start, step, apply)).otherwise(x)
+    return F.when(maybe, F.aggregate(cands, start, step, finish)).otherwise(x)
+
+
+def _sum(x: Column, of=lambda v: v) -> Column:
+    return F.aggregate(x, F.lit(0.0), lambda a, v: a + of(v))
 
 
 def center(x: Column) -> Column:
     """Subtract the window's own mean; one NaN makes the whole axis NaN."""
     n = F.size(x)
-    return F.when(
-        n > 0,
-        F.aggregate(
-            x,
-            F.lit(0.0),
-            lambda a, v: a + v,
-            lambda s: F.transform(x, lambda v: v - s / n),
-        ),
-    ).otherwise(x)
+    return F.when(n > 0, _bound(_sum(x) / n, lambda m: F.transform(x, lambda v: v - m))).otherwise(x)
 
 
 def standardize(p: Column) -> Column:
@@ -160,35 +154,24 @@ def standardize(p: Column) -> Column:
     window is returned as it is. The variance carries the usual rounding
     correction of the two-pass algorithm.
     """
-    start = F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("c"))
 
-    def add(a: Column, v: Column) -> Column:
-        return F.when(_isnan(v), a).otherwise(
-            F.struct((a["s"] + v).alias("s"), (a["c"] + 1).alias("c"))
-        )
+    def scale(known: Column) -> Column:
+        c = F.size(known).cast("double")
 
-    def scale(a: Column) -> Column:
-        c = a["c"].cast("double")
-        m = a["s"] / c
-        dev_start = F.struct(F.lit(0.0).alias("d"), F.lit(0.0).alias("d2"))
+        def by_mean(m: Column) -> Column:
+            def deviation(dev: Column) -> Column:
+                d = _sum(dev)
+                return F.sqrt(F.greatest((_sum(dev, lambda v: v * v) - d * d / c) / c, F.lit(0.0)))
 
-        def dev(b: Column, v: Column) -> Column:
-            return F.when(_isnan(v), b).otherwise(
-                F.struct((b["d"] + (v - m)).alias("d"), (b["d2"] + (v - m) * (v - m)).alias("d2"))
-            )
+            def apply(sd: Column) -> Column:
+                constant = F.transform(p, lambda v: F.when(_isnan(v), v).otherwise(F.lit(0.0)))
+                return F.when(sd == 0.0, constant).otherwise(F.transform(p, lambda v: (v - m) / sd))
 
-        def apply(b: Column) -> Column:
-            sd = F.sqrt(F.greatest((b["d2"] - b["d"] * b["d"] / c) / c, F.lit(0.0)))
-            return F.transform(
-                p,
-                lambda v: F.when(_isnan(v), v)
-                .when(sd == 0.0, F.lit(0.0))
-                .otherwise((v - m) / sd),
-            )
+            return _bound(_bound(F.transform(known, lambda v: v - m), deviation), apply)
 
-        return F.when(a["c"] == 0, p).otherwise(F.aggregate(p, dev_start, dev, apply))
+        return F.when(F.size(known) == 0, p).otherwise(_bound(_sum(known) / c, by_mean))
 
-    return F.aggregate(p, start, add, scale)
+    return _bound(F.when(has_nan(p), F.filter(p, lambda v: ~_isnan(v))).otherwise(p), scale)
 
 
 def has_nan(x: Column) -> Column:

@@ -128,3 +128,9 @@ def test_argmax_and_log_sum_exp(spark):
     assert [r.p for r in rows] == [1, 0, 0]
     assert rows[1].l == pytest.approx(math.log(3))
     assert rows[2].l == pytest.approx(1000.0 + math.log(2))
+
+
+def test_deviation_is_worked_out_once_for_a_window(spark):
+    rows = spark.createDataFrame([([1.0, 2.0, 4.0],)], "p array<double>")
+    plan = rows.select(A.standardize(F.col("p")).alias("z"))._jdf.queryExecution().analyzed().toString()
+    assert plan.upper().count("SQRT(") == 1
